@@ -39,7 +39,7 @@ def sequence_offsets(parts: Sequence[DataFrame], bucket: int = BUCKET_RECORDS) -
     counts = None
     for i, df in enumerate(parts):
         c = (
-            df.select(F.lit(i).alias("_seq_t"), (F.col("record") // bucket).alias("_seq_b"))
+            df.select(F.lit(i).alias("_seq_t"), F.floor(F.col("record") / F.lit(bucket)).cast("bigint").alias("_seq_b"))
             .groupBy("_seq_t", "_seq_b")
             .agg(F.count(F.lit(1)).alias("_seq_n"))
         )
@@ -54,7 +54,7 @@ def with_sequence(df: DataFrame, table_pos: int, offsets: DataFrame, out_col: st
     offs = offsets.filter(F.col("_seq_t") == table_pos).select("_seq_b", "_seq_off")
     within = Window.partitionBy("_seq_b").orderBy("record")
     return (
-        df.withColumn("_seq_b", F.col("record") // bucket)
+        df.withColumn("_seq_b", F.floor(F.col("record") / F.lit(bucket)).cast("bigint"))
         .join(offs, "_seq_b")
         .withColumn(out_col, F.col("_seq_off") + F.row_number().over(within))
         .drop("_seq_b", "_seq_off")
