@@ -88,7 +88,11 @@ def replace_children(target: DataFrame, rows: DataFrame, parents: DataFrame, fk:
 
 
 def conform(df: DataFrame, schema) -> DataFrame:
-    """Select exactly the columns of ``schema``, cast, with NULL for missing ones."""
+    """Select exactly the columns of ``schema`` (a StructType or DDL text), cast, NULL for missing ones."""
+    if isinstance(schema, str):
+        from pyspark.sql.types import _parse_datatype_string
+
+        schema = _parse_datatype_string(schema)
     cols = []
     for f in schema.fields:
         c = F.col(f.name) if f.name in df.columns else F.lit(None)

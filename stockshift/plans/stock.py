@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import _parse_datatype_string
 
 from stockshift.config import DEFAULT_CONFIG, SiteConfig
 from stockshift.operators import checks
@@ -17,10 +16,9 @@ from stockshift.plans.catalogue import load_catalogue_into
 from stockshift.plans.views import RunViews
 from stockshift.sources.tables import TableStore
 
-PICKINGS = _parse_datatype_string(PICKING_SCHEMA)
-MOVES = _parse_datatype_string(MOVE_SCHEMA)
-QUANTS = _parse_datatype_string(
-    "product_id bigint, location_id bigint, quantity decimal(18,2), reserved_quantity decimal(18,2)")
+PICKINGS = PICKING_SCHEMA
+MOVES = MOVE_SCHEMA
+QUANTS = "product_id bigint, location_id bigint, quantity decimal(18,2), reserved_quantity decimal(18,2)"
 PARTNER_COLUMNS = ("id", "name", "display_name", "supplier", "active", "company_id", "write_uid",
                    "invoice_warn", "invoice_warn_msg", "picking_warn", "picking_warn_msg")
 
