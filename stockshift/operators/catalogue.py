@@ -177,6 +177,12 @@ def group_summary(rows: DataFrame) -> DataFrame:
     )
 
 
+def groups_from_members(members: DataFrame) -> DataFrame:
+    """The group summary again, from members that already carry their rollup id."""
+    agg = members.groupBy(*GROUP_KEYS).agg(F.max("rollup_id").alias("id"), F.sum("lqoh").alias("onhand"))
+    return agg.withColumn("active", ~F.coalesce(F.col("onhand") < 1, F.lit(False)))
+
+
 def rollup_rejects(groups: DataFrame) -> DataFrame:
     """Groups whose rollup id is NULL (no barcode, or a barcode that is not a number)."""
     return groups.filter(F.col("id").isNull())

@@ -21,21 +21,26 @@ def java_pattern(pattern: str) -> str:
     return "(?Ud)" + pattern
 
 
-def size_columns(desc: Column, cfg: SiteConfig = DEFAULT_CONFIG) -> dict[str, Column]:
-    """Expressions for size, article and size_index of one description column."""
-    token = first_match(desc, java_pattern(cfg.size_pattern))
-    size = F.when(token == F.lit(""), F.lit("")).otherwise(strip_white(token))
-    article = F.when(token == F.lit(""), desc).otherwise(literal_remove(desc, size))
-    sizes = F.array(*[F.lit(s) for s in cfg.sizes])
-    index = F.when(token == F.lit(""), F.lit(None)).otherwise(
-        F.greatest(F.array_position(sizes, size) - 1, F.lit(0))
-    ).cast("int")
-    return {"size": size, "article": article, "size_index": index}
-
-
 def item_sizes(inv: DataFrame, cfg: SiteConfig = DEFAULT_CONFIG, desc_col: str = "desc1") -> DataFrame:
-    """Add size, article and size_index to item rows."""
-    return inv.withColumns(size_columns(F.col(desc_col), cfg))
+    """Add size, article and size_index to item rows.
+
+    The regex runs once per row: the raw token is its own column, and the
+    optimizer keeps it in a separate projection because the later columns
+    reference it several times.
+    """
+    desc = F.col(desc_col)
+    token = F.col("_size_token")
+    sizes = F.array(*[F.lit(s) for s in cfg.sizes])
+    return (
+        inv.withColumn("_size_token", first_match(desc, java_pattern(cfg.size_pattern)))
+        .withColumn("size", F.when(token == F.lit(""), F.lit("")).otherwise(strip_white(token)))
+        .withColumns({
+            "article": F.when(token == F.lit(""), desc).otherwise(literal_remove(desc, F.col("size"))),
+            "size_index": F.when(token == F.lit(""), F.lit(None)).otherwise(
+                F.greatest(F.array_position(sizes, F.col("size")) - 1, F.lit(0))).cast("int"),
+        })
+        .drop("_size_token")
+    )
 
 
 def stage_item_defaults(inv: DataFrame) -> DataFrame:

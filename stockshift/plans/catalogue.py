@@ -125,7 +125,7 @@ def catalogue_tables(views: RunViews) -> dict[str, DataFrame]:
     """The nine catalogue tables of one run, computed from checkpointed members."""
     cfg = views.cfg
     members = views.members.checkpoint(eager=True)
-    templates = views.templates
+    templates = cat.product_templates(cat.groups_from_members(members))
     return {
         "product_attribute": cat.size_attribute(views.spark, cfg),
         "product_attribute_value": cat.size_values(views.staged_items, cfg),

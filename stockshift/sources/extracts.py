@@ -25,9 +25,41 @@ def is_live() -> Column:
     return ~F.coalesce(F.col("deleted"), F.lit(False))
 
 
-def scan_parquet_extract(spark: SparkSession, path: str) -> DataFrame:
+# Column layout of the legacy extracts (names lower-cased, DESC as descr).
+EXTRACT_SCHEMAS = {
+    "sup": "code string, descr string, valdord decimal(18,2), deleted boolean",
+    "store": "code string, descr string, nickname string, deleted boolean",
+    "inv": "code string, desc1 string, mclscode string, sellprc decimal(18,2), costprc decimal(18,2), "
+           "lqoh decimal(18,2), qoh decimal(18,2), deleted boolean",
+    "rcv1": "ponum string, suplier string, podate date, deleted boolean",
+    "rcv2": "ponum string, invcode string, qty decimal(18,2), qrcv decimal(18,2), deleted boolean",
+    "retst1": "rtnum string, store string, rtdate date, deleted boolean",
+    "retst2": "rtnum string, invcode string, qty decimal(18,2), deleted boolean",
+    "till_journal": "norcp string, cuscode string, ddate date, flag string, code string, deleted boolean",
+}
+
+# Column layout of the ERP tables the loads read.
+ERP_SCHEMAS = {
+    "res_partner": "id bigint, name string, display_name string, supplier boolean, active boolean, "
+                   "company_id bigint, write_uid bigint, create_date timestamp_ntz, write_date timestamp_ntz",
+    "stock_location": "id bigint, name string, complete_name string, usage string, location_id bigint, "
+                      "active boolean, create_date timestamp_ntz",
+    "attachments": "id bigint, name string, url string, res_model string, create_date timestamp_ntz",
+    "image_files": "path string, modification_time timestamp_ntz, length bigint, content binary",
+}
+
+
+def _is_single_file(spark: SparkSession, path: str) -> bool:
+    from stockshift.sources.tables import _fs
+
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p) and fs.getFileStatus(p).isFile())
+
+
+def scan_parquet_extract(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
     """Read a Parquet extract (one file or a folder of files) with ``record``."""
-    df = spark.read.parquet(path)
+    reader = spark.read.schema(schema) if schema else spark.read
+    df = reader.parquet(path)
     cols = [F.col(c) for c in df.columns]
     pos = df.select(
         *cols,
@@ -35,7 +67,7 @@ def scan_parquet_extract(spark: SparkSession, path: str) -> DataFrame:
         F.col("_metadata.file_name").alias("_fname"),
         F.col("_metadata.row_index").alias("_row"),
     )
-    if len(df.inputFiles()) <= 1:
+    if _is_single_file(spark, path):
         return pos.withColumn("record", F.col("_row") + 1).drop("_file", "_fname", "_row")
     # Several files: offset each file by the rows of the files before it.  The
     # offset table has one row per file, so it stays small at any data size.
@@ -79,7 +111,7 @@ class Extracts:
             if self.fmt == "dbf":
                 df = _dbf.read_dbf(self.spark, self.path(name), encoding=self.encoding)
             else:
-                df = scan_parquet_extract(self.spark, self.path(name))
+                df = scan_parquet_extract(self.spark, self.path(name), EXTRACT_SCHEMAS.get(name))
             self._cache[name] = df
         return self._cache[name]
 
@@ -89,4 +121,7 @@ class Extracts:
 
     def table(self, name: str) -> DataFrame:
         """An ERP table as stored (no positions, nothing filtered)."""
-        return self.spark.read.parquet(f"{self.data_dir}/{name}.parquet")
+        path = f"{self.data_dir}/{name}.parquet"
+        if name in ERP_SCHEMAS:
+            return self.spark.read.schema(ERP_SCHEMAS[name]).parquet(path)
+        return self.spark.read.parquet(path)
