@@ -161,6 +161,106 @@ WITH a AS (
 SELECT table_name, record, row_number() OVER (ORDER BY t, record) AS nomor FROM a WHERE NOT deleted"""
 
 
+
+# Unicode white space (the characters Java's (?U)\s matches), as an RE2 class
+# and as a trim set.
+_WS_CLASS = r"[\t\n\x{0B}\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+_WS_CHARS = ("chr(9)||chr(10)||chr(11)||chr(12)||chr(13)||chr(32)||chr(133)||chr(160)||chr(5760)||"
+             "chr(8192)||chr(8193)||chr(8194)||chr(8195)||chr(8196)||chr(8197)||chr(8198)||chr(8199)||"
+             "chr(8200)||chr(8201)||chr(8202)||chr(8232)||chr(8233)||chr(8239)||chr(8287)||chr(12288)")
+
+
+def _size_regex() -> str:
+    w, e = _WS_CLASS, r"\n?$"
+    alts = [rf"{w}\p{{Nd}}{{2}}{e}", rf"{w}\p{{Nd}}{{2}}{w}", rf"{w}[^\p{{Nd}}]{e}"]
+    for tok in ("S", "XL", "XXL", "XXXL"):
+        alts += [rf"{w}{tok}{e}", rf"{w}{tok}{w}"]
+    alts.append(rf"{w}d{e}")
+    return "|".join(alts)
+
+
+# Shared CTE: staged items, supplier names, categories, rollup rows, groups and members.
+_CATALOGUE = f"""
+ii AS (SELECT *, row_number() OVER () AS record FROM inv),
+tok AS (SELECT *, coalesce(regexp_extract(desc1, '{_size_regex()}', 0), '') AS t FROM ii WHERE NOT deleted),
+si AS (
+  SELECT record, code, desc1, mclscode, sellprc, costprc, lqoh, qoh,
+         CASE WHEN t = '' THEN '' ELSE trim(t, {_WS_CHARS}) END AS size, t FROM tok),
+si2 AS (
+  SELECT *, CASE WHEN t = '' OR size = '' THEN desc1 ELSE replace(desc1, size, '') END AS article,
+         CASE WHEN t = '' THEN NULL
+              ELSE CAST(greatest(coalesce(list_position(
+                     list_concat(['ALL','01','2','3','4','5','O','S','M','L','XL'],
+                                 list_transform(range(11, 46), lambda x: CAST(x AS VARCHAR))), size) - 1, 0), 0) AS INTEGER)
+         END AS size_index
+  FROM si),
+ss AS (SELECT *, row_number() OVER () AS record FROM sup),
+sl AS (SELECT code, descr FROM (
+         SELECT code, descr, row_number() OVER (PARTITION BY code ORDER BY record DESC) AS rn
+         FROM ss WHERE NOT deleted AND code IS NOT NULL) WHERE rn = 1),
+{_CLASS_CODES.strip()},
+ri AS (
+  SELECT replace(si2.article, chr(39), '') AS article, sl.descr AS vendor,
+         CASE WHEN regexp_full_match(substr(si2.code, 1, 3), '[0-9]+') THEN TRY_CAST(substr(si2.code, 1, 3) AS BIGINT) END
+           AS vendor_id,
+         c.id AS category_id, si2.sellprc AS list_price, si2.costprc AS standard_price,
+         si2.record, si2.code, si2.desc1, si2.size, si2.size_index, si2.lqoh
+  FROM si2 LEFT JOIN sl ON sl.code = substr(si2.code, 1, 3) LEFT JOIN cats c ON c.name = si2.mclscode),
+g AS (
+  SELECT article, vendor, vendor_id, category_id, list_price, standard_price,
+         CASE WHEN regexp_full_match(min(code), '[0-9]+') THEN TRY_CAST(min(code) AS BIGINT) END AS id,
+         sum(lqoh) AS onhand
+  FROM ri GROUP BY ALL),
+m AS (
+  SELECT ri.*, g.id AS rollup_id FROM ri JOIN g
+    ON ri.article IS NOT DISTINCT FROM g.article AND ri.vendor IS NOT DISTINCT FROM g.vendor
+   AND ri.vendor_id IS NOT DISTINCT FROM g.vendor_id AND ri.category_id IS NOT DISTINCT FROM g.category_id
+   AND ri.list_price IS NOT DISTINCT FROM g.list_price AND ri.standard_price IS NOT DISTINCT FROM g.standard_price),
+nm AS (SELECT *, CASE WHEN regexp_full_match(code, '[0-9]+') THEN TRY_CAST(code AS BIGINT) END AS vid
+       FROM m WHERE rollup_id IS NOT NULL AND code IS NOT NULL)
+"""
+
+STAGED_ITEMS_SQL = f"""WITH {_CATALOGUE}
+SELECT record, code, desc1, mclscode, sellprc, costprc, lqoh, qoh, size, article, size_index, 0 AS categ_id FROM si2"""
+
+SIZE_VALUES_SQL = f"""WITH {_CATALOGUE}
+SELECT CAST(size_index AS BIGINT) AS id, min(size) AS name, CAST(1 AS BIGINT) AS attribute_id
+FROM si2 WHERE size_index > 0 GROUP BY size_index"""
+
+PRODUCT_TEMPLATES_SQL = f"""WITH {_CATALOGUE},
+w AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY article ASC NULLS LAST,
+        vendor ASC NULLS LAST, vendor_id ASC NULLS LAST, category_id ASC NULLS LAST, list_price ASC NULLS LAST,
+        standard_price ASC NULLS LAST) AS rn FROM g WHERE id IS NOT NULL) WHERE rn = 1)
+SELECT id, article AS name, list_price, NOT coalesce(onhand < 1, false) AS active,
+       coalesce(CAST(category_id AS VARCHAR), 'None') AS description, 'product' AS type,
+       CAST(1 AS BIGINT) AS categ_id, CAST(1 AS BIGINT) AS uom_id, CAST(1 AS BIGINT) AS uom_po_id,
+       CAST(1 AS BIGINT) AS responsible_id, 'none' AS tracking, true AS sale_ok, true AS purchase_ok,
+       true AS available_in_pos, 'no-message' AS sale_line_warn, 'no-message' AS purchase_line_warn
+FROM w"""
+
+PRODUCT_VARIANTS_SQL = f"""WITH {_CATALOGUE},
+f AS (SELECT vid, code, row_number() OVER (PARTITION BY vid ORDER BY rollup_id, code, desc1 NULLS LAST,
+        lqoh NULLS LAST, size_index NULLS LAST) AS rn FROM nm WHERE vid IS NOT NULL)
+SELECT n.vid AS id, max(n.rollup_id) AS product_tmpl_id, any_value(f.code) AS default_code, true AS active,
+       CAST(1 AS BIGINT) AS create_uid, CAST(1 AS BIGINT) AS write_uid
+FROM nm n JOIN f ON f.vid = n.vid AND f.rn = 1 WHERE n.vid IS NOT NULL GROUP BY n.vid"""
+
+TEMPLATE_SIZE_VALUES_SQL = f"""WITH {_CATALOGUE},
+f AS (SELECT *, row_number() OVER (PARTITION BY vid ORDER BY rollup_id, code, desc1 NULLS LAST,
+        lqoh NULLS LAST, size_index NULLS LAST) AS rn
+      FROM nm WHERE vid IS NOT NULL AND size_index IS NOT NULL AND size_index <> 0)
+SELECT vid AS id, CAST(size_index AS BIGINT) AS product_attribute_value_id, rollup_id AS product_tmpl_id
+FROM f WHERE rn = 1"""
+
+VARIANT_SIZE_LINKS_SQL = f"""WITH {_CATALOGUE}
+SELECT DISTINCT vid AS product_product_id, CAST(size_index AS BIGINT) AS product_attribute_value_id
+FROM nm WHERE vid IS NOT NULL AND size_index IS NOT NULL AND size_index <> 0"""
+
+LINE_SIZE_LINKS_SQL = f"""WITH {_CATALOGUE}
+SELECT DISTINCT rollup_id AS product_template_attribute_line_id, CAST(size_index AS BIGINT) AS product_attribute_value_id
+FROM m WHERE rollup_id IS NOT NULL AND size_index IS NOT NULL AND size_index <> 0"""
+
+
 def oracle_queries() -> dict[str, str]:
     """Job name -> DuckDB SQL of its result."""
     return {
@@ -184,4 +284,11 @@ def oracle_queries() -> dict[str, str]:
         "daily_partners_flat": DAILY_PARTNERS_FLAT_SQL,
         "return_rejects": RETURN_REJECTS_SQL,
         "load_sequence": LOAD_SEQUENCE_SQL,
+        "staged_items": STAGED_ITEMS_SQL,
+        "size_values": SIZE_VALUES_SQL,
+        "product_templates": PRODUCT_TEMPLATES_SQL,
+        "product_variants": PRODUCT_VARIANTS_SQL,
+        "template_size_values": TEMPLATE_SIZE_VALUES_SQL,
+        "variant_size_links": VARIANT_SIZE_LINKS_SQL,
+        "line_size_links": LINE_SIZE_LINKS_SQL,
     }
