@@ -30,6 +30,16 @@ class RunViews:
         self.cfg = cfg
         self.x = Extracts(spark, data_dir, fmt)
 
+    def pin(self, *names: str) -> "RunViews":
+        """Checkpoint shared views so later outputs read them instead of recomputing.
+
+        Views built afterwards pick up the checkpointed frame; call this
+        before asking for anything that depends on them.
+        """
+        for n in names:
+            self.__dict__[n] = getattr(self, n).checkpoint(eager=True)
+        return self
+
     # --- staging -------------------------------------------------------------
     def sequenced(self, name: str) -> DataFrame:
         """Live rows of an extract with ``nomor``, the counter across the load order."""
