@@ -162,3 +162,43 @@ def table_freshness(tables: dict[str, DataFrame]) -> DataFrame:
                      latest.cast("timestamp_ntz").alias("latest"))
         out = row if out is None else out.unionByName(row)
     return out
+
+
+def item_sales_summary(journal_live: DataFrame, inv_live: DataFrame) -> DataFrame:
+    """Per item code on the till journal: sale and return lines, receipts and date range.
+
+    Sale lines have flag ``PLU`` and return lines ``RTN`` (exact text).  All
+    counts are partial aggregates, so an item on a large share of all lines
+    (the shopping bag) is summed per task before the shuffle.
+    """
+    lines = journal_live.filter(F.col("flag").isin("PLU", "RTN") & F.col("code").isNotNull())
+    agg = lines.groupBy("code").agg(
+        F.count(F.when(F.col("flag") == "PLU", True)).alias("sale_lines"),
+        F.count(F.when(F.col("flag") == "RTN", True)).alias("return_lines"),
+        F.countDistinct("norcp").alias("receipts"),
+        F.min("ddate").alias("first_date"),
+        F.max("ddate").alias("last_date"),
+    )
+    known = inv_live.select(F.col("code").alias("_inv_code")).filter(F.col("_inv_code").isNotNull()).distinct()
+    return agg.join(known, agg["code"] == known["_inv_code"], "left").select(
+        "code", "sale_lines", "return_lines", "receipts", "first_date", "last_date",
+        F.col("_inv_code").isNotNull().alias("known_item"))
+
+
+def supplier_receipts(headers: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per supplier code on receipt headers: receipts, lines, ordered and received totals.
+
+    ``headers`` are live rcv1 rows and ``lines`` live rcv2 rows.  Header
+    copies are collapsed to distinct (supplier, receipt number) pairs first,
+    so a copied header does not count its lines twice.
+    """
+    h = headers.select("suplier", "ponum").filter(F.col("ponum").isNotNull()).distinct()
+    per_receipt = lines.groupBy(F.col("ponum").alias("_l_ponum")).agg(
+        F.count(F.lit(1)).alias("_lines"), F.sum("qty").alias("_qty"), F.sum("qrcv").alias("_qrcv"))
+    j = h.join(per_receipt, h["ponum"] == per_receipt["_l_ponum"], "left")
+    return j.groupBy("suplier").agg(
+        F.count(F.lit(1)).alias("receipts"),
+        F.coalesce(F.sum("_lines"), F.lit(0)).cast("bigint").alias("lines"),
+        F.sum("_qty").cast("decimal(28,2)").alias("ordered"),
+        F.sum("_qrcv").cast("decimal(28,2)").alias("received"),
+    )

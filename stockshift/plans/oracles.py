@@ -261,6 +261,21 @@ SELECT DISTINCT rollup_id AS product_template_attribute_line_id, CAST(size_index
 FROM m WHERE rollup_id IS NOT NULL AND size_index IS NOT NULL AND size_index <> 0"""
 
 
+
+ITEM_SALES_SUMMARY_SQL = """
+WITH l AS (SELECT * FROM till_journal WHERE NOT deleted AND flag IN ('PLU', 'RTN') AND code IS NOT NULL),
+a AS (SELECT code, count(*) FILTER (WHERE flag = 'PLU') AS sale_lines, count(*) FILTER (WHERE flag = 'RTN') AS return_lines,
+             count(DISTINCT norcp) AS receipts, min(ddate) AS first_date, max(ddate) AS last_date FROM l GROUP BY code)
+SELECT a.*, a.code IN (SELECT code FROM inv WHERE NOT deleted AND code IS NOT NULL) AS known_item FROM a"""
+
+SUPPLIER_RECEIPTS_SQL = """
+WITH h AS (SELECT DISTINCT suplier, ponum FROM rcv1 WHERE NOT deleted AND ponum IS NOT NULL),
+p AS (SELECT ponum, count(*) AS n, sum(qty) AS q, sum(qrcv) AS r FROM rcv2 WHERE NOT deleted GROUP BY ponum)
+SELECT h.suplier, count(*) AS receipts, CAST(coalesce(sum(p.n), 0) AS BIGINT) AS lines,
+       CAST(sum(p.q) AS DECIMAL(28,2)) AS ordered, CAST(sum(p.r) AS DECIMAL(28,2)) AS received
+FROM h LEFT JOIN p ON p.ponum = h.ponum GROUP BY h.suplier"""
+
+
 def oracle_queries() -> dict[str, str]:
     """Job name -> DuckDB SQL of its result."""
     return {
@@ -291,4 +306,6 @@ def oracle_queries() -> dict[str, str]:
         "template_size_values": TEMPLATE_SIZE_VALUES_SQL,
         "variant_size_links": VARIANT_SIZE_LINKS_SQL,
         "line_size_links": LINE_SIZE_LINKS_SQL,
+        "item_sales_summary": ITEM_SALES_SUMMARY_SQL,
+        "supplier_receipts": SUPPLIER_RECEIPTS_SQL,
     }

@@ -75,3 +75,15 @@ def table_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
         "stock_picking": v.pickings,
         "stock_move": v.moves,
     })
+
+
+def item_sales_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sale and return activity per item code from the till journal."""
+    v = _v(spark, data_dir)
+    return rep.item_sales_summary(v.x.live("till_journal"), v.x.live("inv"))
+
+
+def supplier_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Goods receipts per supplier code with line counts and quantities."""
+    v = _v(spark, data_dir)
+    return rep.supplier_receipts(v.x.live("rcv1"), v.x.live("rcv2"))
