@@ -276,6 +276,188 @@ SELECT h.suplier, count(*) AS receipts, CAST(coalesce(sum(p.n), 0) AS BIGINT) AS
 FROM h LEFT JOIN p ON p.ponum = h.ponum GROUP BY h.suplier"""
 
 
+
+# Shared CTEs: product variant ids, receipt lines with their load counter, and
+# receipt lines classified into moves or rejects.
+_VARIANT_IDS = "vids AS (SELECT DISTINCT vid AS id FROM nm WHERE vid IS NOT NULL)"
+_RECEIPT_LINES = """
+ls AS (SELECT *, row_number() OVER () AS record FROM rcv2),
+lo AS (SELECT (SELECT count(*) FROM sup WHERE NOT deleted) + (SELECT count(*) FROM retst1 WHERE NOT deleted)
+            + (SELECT count(*) FROM retst2 WHERE NOT deleted) + (SELECT count(*) FROM store WHERE NOT deleted)
+            + (SELECT count(*) FROM rcv1 WHERE NOT deleted) AS off),
+ln AS (SELECT ls.*, (SELECT off FROM lo) + row_number() OVER (ORDER BY record) AS nomor FROM ls WHERE NOT deleted),
+rj AS (
+  SELECT ln.nomor, ln.ponum, ln.invcode, ln.qty,
+         CASE WHEN ln.ponum IS NULL OR ln.ponum NOT IN (SELECT ponum FROM rv) THEN 'no receipt'
+              WHEN ln.invcode IS NULL OR NOT regexp_full_match(ln.invcode, '[0-9]+')
+                   OR TRY_CAST(ln.invcode AS BIGINT) IS NULL
+                   OR TRY_CAST(ln.invcode AS BIGINT) NOT IN (SELECT id FROM vids) THEN 'unknown item'
+              WHEN ln.qty IS NULL THEN 'no quantity' END AS reason
+  FROM ln)
+"""
+_VALID_ITEM = "regexp_full_match({c}, '[0-9]+') AND TRY_CAST({c} AS BIGINT) IN (SELECT id FROM vids)"
+
+# Shared CTE: elements of the kept return documents that become moves.
+_RETURN_ELEMENTS = """
+tw AS (SELECT tv.* FROM tv JOIN tp ON tv.id = tp.id AND tv.name = tp.name
+         AND tv.location_id IS NOT DISTINCT FROM tp.location_id AND tv.date IS NOT DISTINCT FROM tp.date),
+tl AS (SELECT *, row_number() OVER () AS lrecord FROM retst2),
+te AS (SELECT tw.id, tw.name, tw.date, tw.record AS hrecord, tl.lrecord, tl.invcode, tl.qty
+       FROM tw JOIN tl ON tl.rtnum = tw.rtnum WHERE NOT tl.deleted),
+tg AS (SELECT * FROM te WHERE regexp_full_match(invcode, '[0-9]+') AND TRY_CAST(invcode AS BIGINT) IN (SELECT id FROM vids)
+         AND qty IS NOT NULL)
+"""
+
+RECEIPT_LINE_REJECTS_SQL = f"""WITH {_CATALOGUE}, {_VARIANT_IDS}, {_RECEIPT_HEADERS}, {_RECEIPT_LINES}
+SELECT nomor, ponum, invcode, qty, reason FROM rj WHERE reason IS NOT NULL"""
+
+RECEIPT_MOVES_SQL = f"""WITH {_CATALOGUE}, {_VARIANT_IDS}, {_RECEIPT_HEADERS}, {_RECEIPT_LINES}
+SELECT rj.nomor AS id, rp.name, rp.id AS picking_id, CAST(rj.invcode AS BIGINT) AS product_id, rj.qty AS product_qty,
+       CAST(2 AS DECIMAL(18,2)) AS product_uom_qty, CAST(8 AS BIGINT) AS location_id, CAST(12 AS BIGINT) AS location_dest_id,
+       'draft' AS state, CAST(10 AS BIGINT) AS sequence, CAST(0 AS DECIMAL(18,2)) AS price_unit,
+       'make to stock' AS procure_method, CAST(1 AS BIGINT) AS product_uom, CAST(1 AS BIGINT) AS picking_type_id,
+       CAST(1 AS BIGINT) AS company_id, TIMESTAMP '2024-01-01 00:00:00' AS date,
+       TIMESTAMP '2024-01-01 00:00:00' AS date_expected, TIMESTAMP '2024-01-01 00:00:00' AS create_date
+FROM rj JOIN rp ON rp.id = CAST(trim(rj.ponum) AS BIGINT) WHERE rj.reason IS NULL"""
+
+RETURN_MOVES_SQL = f"""WITH {_CATALOGUE}, {_VARIANT_IDS}, {_RECEIPT_HEADERS}, {_RETURN_DOCS}, {_RETURN_ELEMENTS}
+SELECT CAST(1000000000000000 + row_number() OVER (ORDER BY id, lrecord, hrecord) - 1 AS BIGINT) AS id, name,
+       id AS picking_id, CAST(invcode AS BIGINT) AS product_id, qty AS product_uom_qty,
+       CAST(NULL AS DECIMAL(18,2)) AS product_qty, CAST(date AS TIMESTAMP) AS date, CAST(date AS TIMESTAMP) AS date_expected,
+       CAST(8 AS BIGINT) AS location_id, CAST(12 AS BIGINT) AS location_dest_id, 'make_to_stock' AS procure_method,
+       CAST(1 AS BIGINT) AS product_uom, CAST(1 AS BIGINT) AS company_id
+FROM tg"""
+
+_QUANTS = f"""
+qh AS (SELECT ponum FROM rcv1 WHERE NOT deleted),
+qs AS (SELECT CAST(l.invcode AS BIGINT) AS product_id, CAST(1 AS BIGINT) AS location_id, l.qrcv AS quantity,
+              CAST(0 AS DECIMAL(18,2)) AS reserved_quantity
+       FROM qh JOIN rcv2 l ON l.ponum = qh.ponum
+       WHERE NOT l.deleted AND l.invcode IS NOT NULL AND {_VALID_ITEM.format(c="l.invcode")} AND l.qrcv IS NOT NULL)
+"""
+
+STOCK_QUANTS_SQL = f"WITH {_CATALOGUE}, {_VARIANT_IDS}, {_QUANTS} SELECT * FROM qs"
+
+STOCK_ON_HAND_SQL = f"""WITH {_CATALOGUE}, {_VARIANT_IDS}, {_QUANTS},
+o AS (SELECT CAST(code AS BIGINT) AS pid, sum(qoh) AS s FROM inv
+      WHERE NOT deleted AND qoh > 0 AND regexp_full_match(code, '[0-9]+') GROUP BY 1),
+q AS (SELECT product_id, sum(quantity) AS s FROM qs GROUP BY 1)
+SELECT v.id AS product_id, CAST(coalesce(o.s, 0) AS DECIMAL(28,2)) AS opening,
+       CAST(coalesce(q.s, 0) AS DECIMAL(28,2)) AS received,
+       CAST(coalesce(o.s, 0) + coalesce(q.s, 0) AS DECIMAL(28,2)) AS on_hand
+FROM vids v LEFT JOIN o ON o.pid = v.id LEFT JOIN q ON q.product_id = v.id"""
+
+PRODUCTS_PER_VENDOR_SQL = f"""WITH {_CATALOGUE},
+t AS (SELECT DISTINCT id FROM g WHERE id IS NOT NULL),
+c AS (SELECT substr(CAST(id AS VARCHAR), 1, 1) AS prefix, count(*) AS n FROM t GROUP BY 1)
+SELECT c.prefix, r.name, c.n FROM c LEFT JOIN res_partner r ON r.id = TRY_CAST(c.prefix AS BIGINT)"""
+
+PRODUCTS_PER_VENDOR_PREFIX3_SQL = f"""WITH {_CATALOGUE},
+t AS (SELECT DISTINCT id FROM g WHERE id IS NOT NULL),
+c AS (SELECT substr(lpad(CAST(id AS VARCHAR), 11, '0'), 1, 3) AS prefix, count(*) AS n FROM t GROUP BY 1)
+SELECT c.prefix, r.name, c.n FROM c LEFT JOIN res_partner r ON r.id = TRY_CAST(c.prefix AS BIGINT)"""
+
+_SUPPLIER_SOURCE = """
+ss2 AS (SELECT *, row_number() OVER () AS record FROM sup),
+src AS (SELECT CAST(trim(code) AS BIGINT) AS id, descr, record FROM ss2
+        WHERE NOT deleted AND regexp_full_match(trim(code), '[0-9]+') AND TRY_CAST(trim(code) AS BIGINT) IS NOT NULL),
+sfirst AS (SELECT id, descr FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY record) AS rn FROM src) WHERE rn = 1),
+slast AS (SELECT id, descr FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY record DESC) AS rn FROM src) WHERE rn = 1)
+"""
+
+IMPORT_SUPPLIERS_SQL = f"""WITH {_SUPPLIER_SOURCE}
+SELECT p.id, replace(l.descr, chr(39), '') AS name, replace(l.descr, chr(39), '') AS display_name, p.company_id,
+       p.create_date, p.supplier, p.active, p.write_uid
+FROM res_partner p JOIN slast l ON l.id = p.id
+UNION ALL SELECT id, name, display_name, company_id, create_date, supplier, active, write_uid
+FROM res_partner WHERE id NOT IN (SELECT id FROM slast)
+UNION ALL SELECT id, replace(descr, chr(39), ''), replace(descr, chr(39), ''), CAST(1 AS BIGINT),
+       TIMESTAMP '2024-01-01 00:00:00', CAST(NULL AS BOOLEAN), CAST(NULL AS BOOLEAN), CAST(NULL AS BIGINT)
+FROM slast WHERE id NOT IN (SELECT id FROM res_partner)"""
+
+IMPORT_VENDORS_SQL = f"""WITH {_SUPPLIER_SOURCE}
+SELECT id, name, display_name, supplier, CASE WHEN id IN (SELECT id FROM src) THEN true ELSE active END AS active,
+       CASE WHEN id IN (SELECT id FROM src) THEN CAST(1 AS BIGINT) ELSE company_id END AS company_id,
+       CASE WHEN id IN (SELECT id FROM src) THEN CAST(1 AS BIGINT) ELSE write_uid END AS write_uid,
+       CAST(NULL AS VARCHAR) AS picking_warn, CAST(NULL AS VARCHAR) AS invoice_warn, CAST(NULL AS VARCHAR) AS purchase_warn
+FROM res_partner
+UNION ALL SELECT id, descr, descr, true, true, CAST(1 AS BIGINT), CAST(NULL AS BIGINT),
+       'no-message', 'no-message', 'no-message'
+FROM sfirst WHERE id NOT IN (SELECT id FROM res_partner)"""
+
+VENDOR_PARTNERS_IGNORE_SQL = f"""WITH {_SUPPLIER_SOURCE}
+SELECT id, name, display_name, supplier, active, company_id, write_uid, CAST(NULL AS VARCHAR) AS invoice_warn,
+       CAST(NULL AS VARCHAR) AS invoice_warn_msg, CAST(NULL AS VARCHAR) AS picking_warn,
+       CAST(NULL AS VARCHAR) AS picking_warn_msg, CAST(NULL AS VARCHAR) AS purchase_warn
+FROM res_partner
+UNION ALL SELECT id, descr, CAST(NULL AS VARCHAR), true, true, CAST(1 AS BIGINT), CAST(NULL AS BIGINT),
+       'no-message', 'no-message', 'no-message', 'no-message', 'no-message'
+FROM sfirst WHERE id NOT IN (SELECT id FROM res_partner)"""
+
+PLACEHOLDER_PARTNERS_SQL = """
+WITH ids AS (SELECT DISTINCT TRY_CAST(trim(suplier) AS BIGINT) AS id FROM rcv1
+             WHERE NOT deleted AND regexp_full_match(trim(suplier), '[0-9]+') AND TRY_CAST(trim(suplier) AS BIGINT) IS NOT NULL)
+SELECT id, name, display_name,
+       CASE WHEN id IN (SELECT id FROM ids) THEN true ELSE supplier END AS supplier,
+       CASE WHEN id IN (SELECT id FROM ids) THEN true ELSE active END AS active,
+       CASE WHEN id IN (SELECT id FROM ids) THEN CAST(1 AS BIGINT) ELSE company_id END AS company_id,
+       write_uid, CAST(NULL AS VARCHAR) AS invoice_warn, CAST(NULL AS VARCHAR) AS invoice_warn_msg,
+       CAST(NULL AS VARCHAR) AS picking_warn, CAST(NULL AS VARCHAR) AS picking_warn_msg
+FROM res_partner
+UNION ALL SELECT id, 'nama' || CAST(id AS VARCHAR), CAST(NULL AS VARCHAR), true, true, CAST(1 AS BIGINT), CAST(NULL AS BIGINT),
+       'no-message', 'no-message', 'no-message', 'no-message'
+FROM ids WHERE id NOT IN (SELECT id FROM res_partner)"""
+
+# Seed of internal locations (the site defaults): id, parent_path, insert names, update names.
+SEED_LOCATIONS_SQL = """
+WITH seed(id, parent_path, ins_name, ins_full, upd_name, upd_full) AS (VALUES
+  (13, '', 'HEAD OFFICE', 'HO', 'HO', 'HO'),
+  (12, '1/11/12/', 'ABC DEPAN', 'ABC DEPAN', 'ABC DEPAN', 'ABC DEPAN'),
+  (11, '1/11/13/', 'ABC BELAKANG', 'ABC BELAKANG', 'ABC BELAKANG', 'ABC BELAKANG'),
+  (14, '1/11/14/', 'ABC DRAMAGA', 'ABC DRAMAGA', 'ABC DRAMAGA', 'DRAMAGA'))
+SELECT l.id, coalesce(s.upd_name, l.name) AS name, CASE WHEN s.id IS NULL THEN l.complete_name ELSE s.upd_full END AS complete_name,
+       l.usage, l.location_id, l.active, CAST(NULL AS VARCHAR) AS parent_path
+FROM stock_location l LEFT JOIN seed s ON s.id = l.id
+UNION ALL SELECT CAST(id AS BIGINT), ins_name, ins_full, 'internal', CAST(NULL AS BIGINT), true, parent_path
+FROM seed WHERE id NOT IN (SELECT id FROM stock_location)"""
+
+_MATCHED = """
+mh AS (SELECT *, row_number() OVER () AS record FROM rcv1),
+mr AS (SELECT record, ponum, podate, 'WH/IN/' || ponum AS name,
+              CASE WHEN regexp_full_match(trim(suplier), '[0-9]+') THEN TRY_CAST(trim(suplier) AS BIGINT) END AS partner_id
+       FROM mh WHERE NOT deleted AND ponum IS NOT NULL),
+mf AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY name ORDER BY record) AS rn FROM mr) WHERE rn = 1),
+ml AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY name ORDER BY record DESC) AS rn FROM mr) WHERE rn = 1),
+mp AS (SELECT CAST(10000000000 + dense_rank() OVER (ORDER BY mf.name) - 1 AS BIGINT) AS id, mf.name,
+              ml.partner_id, CAST(mf.podate AS TIMESTAMP) AS scheduled_date
+       FROM mf JOIN ml ON ml.name = mf.name)
+"""
+
+MATCH_PICKINGS_SQL = f"""WITH {_MATCHED}
+SELECT id, name, partner_id, scheduled_date, 'assigned' AS state, CAST(1 AS BIGINT) AS picking_type_id,
+       CAST(1 AS BIGINT) AS location_id, CAST(1 AS BIGINT) AS location_dest_id FROM mp"""
+
+RECEIVED_MOVES_SQL = f"""WITH {_CATALOGUE}, {_VARIANT_IDS}, {_MATCHED},
+rl AS (SELECT *, row_number() OVER () AS lrecord FROM rcv2),
+re AS (SELECT ml.name, ml.podate, rl.lrecord, rl.invcode, rl.qrcv FROM ml JOIN rl ON rl.ponum = ml.ponum
+       WHERE NOT rl.deleted AND rl.invcode IS NOT NULL AND {_VALID_ITEM.format(c="rl.invcode")} AND rl.qrcv IS NOT NULL)
+SELECT CAST(2000000000000000 + row_number() OVER (ORDER BY re.name, re.lrecord) - 1 AS BIGINT) AS id, mp.id AS picking_id,
+       'test' AS name, CAST(re.invcode AS BIGINT) AS product_id, re.qrcv AS quantity_done,
+       CAST(re.podate AS TIMESTAMP) AS date, CAST(re.podate AS TIMESTAMP) AS date_expected,
+       CAST(1 AS BIGINT) AS location_id, CAST(11 AS BIGINT) AS location_dest_id, CAST(1 AS BIGINT) AS product_uom
+FROM re JOIN mp ON mp.name = re.name"""
+
+TABLE_FRESHNESS_SQL = f"""WITH {_CATALOGUE}, {_VARIANT_IDS}, {_RECEIPT_HEADERS}, {_RECEIPT_LINES}, {_RETURN_DOCS},
+{_RETURN_ELEMENTS},
+rm AS (SELECT rj.nomor FROM rj JOIN rp ON rp.id = CAST(trim(rj.ponum) AS BIGINT) WHERE rj.reason IS NULL)
+SELECT 'product_product' AS name, count(*) AS row_count, CAST(NULL AS TIMESTAMP) AS latest FROM vids
+UNION ALL SELECT 'product_template', count(*), CAST(NULL AS TIMESTAMP) FROM (SELECT DISTINCT id FROM g WHERE id IS NOT NULL)
+UNION ALL SELECT 'stock_picking', (SELECT count(*) FROM rp) + (SELECT count(*) FROM tp),
+       CASE WHEN (SELECT count(*) FROM rp) > 0 THEN TIMESTAMP '2024-01-01 00:00:00' END
+UNION ALL SELECT 'stock_move', (SELECT count(*) FROM rm) + (SELECT count(*) FROM tg),
+       CASE WHEN (SELECT count(*) FROM rm) > 0 THEN TIMESTAMP '2024-01-01 00:00:00' END"""
+
+
 def oracle_queries() -> dict[str, str]:
     """Job name -> DuckDB SQL of its result."""
     return {
@@ -308,4 +490,19 @@ def oracle_queries() -> dict[str, str]:
         "line_size_links": LINE_SIZE_LINKS_SQL,
         "item_sales_summary": ITEM_SALES_SUMMARY_SQL,
         "supplier_receipts": SUPPLIER_RECEIPTS_SQL,
+        "receipt_line_rejects": RECEIPT_LINE_REJECTS_SQL,
+        "receipt_moves": RECEIPT_MOVES_SQL,
+        "return_moves": RETURN_MOVES_SQL,
+        "stock_quants": STOCK_QUANTS_SQL,
+        "stock_on_hand": STOCK_ON_HAND_SQL,
+        "products_per_vendor": PRODUCTS_PER_VENDOR_SQL,
+        "products_per_vendor_prefix3": PRODUCTS_PER_VENDOR_PREFIX3_SQL,
+        "import_suppliers": IMPORT_SUPPLIERS_SQL,
+        "import_vendors": IMPORT_VENDORS_SQL,
+        "vendor_partners_ignore": VENDOR_PARTNERS_IGNORE_SQL,
+        "placeholder_partners": PLACEHOLDER_PARTNERS_SQL,
+        "seed_locations": SEED_LOCATIONS_SQL,
+        "match_pickings": MATCH_PICKINGS_SQL,
+        "received_moves": RECEIVED_MOVES_SQL,
+        "table_freshness": TABLE_FRESHNESS_SQL,
     }
