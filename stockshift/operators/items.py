@@ -21,9 +21,14 @@ def java_pattern(pattern: str) -> str:
     return "(?Ud)" + pattern
 
 
-def item_sizes(inv: DataFrame, cfg: SiteConfig = DEFAULT_CONFIG, desc_col: str = "desc1") -> DataFrame:
+def item_sizes(inv: DataFrame, cfg: SiteConfig = DEFAULT_CONFIG, desc_col: str = "desc1",
+               token_only: bool = False) -> DataFrame:
     """Add size, article and size_index to item rows.
 
+    By default the article loses every occurrence of the size text (so size
+    ``S`` also strips the S of ``SOCKS``); ``token_only`` removes just the
+    matched token and keeps the white space around it.
+
     The regex runs once per row: the raw token is its own column, and the
     optimizer keeps it in a separate projection because the later columns
     reference it several times.
@@ -31,11 +36,21 @@ def item_sizes(inv: DataFrame, cfg: SiteConfig = DEFAULT_CONFIG, desc_col: str =
     desc = F.col(desc_col)
     token = F.col("_size_token")
     sizes = F.array(*[F.lit(s) for s in cfg.sizes])
+    pattern = java_pattern(cfg.size_pattern)
+    if token_only:
+        start = F.regexp_instr(desc, F.lit(pattern))
+        removed = F.concat(
+            F.substring(desc, F.lit(1), start - 1),
+            F.replace(token, F.col("size"), F.lit("")),
+            F.substring(desc, start + F.length(token), F.length(desc)),
+        )
+    else:
+        removed = literal_remove(desc, F.col("size"))
     return (
-        inv.withColumn("_size_token", first_match(desc, java_pattern(cfg.size_pattern)))
+        inv.withColumn("_size_token", first_match(desc, pattern))
         .withColumn("size", F.when(token == F.lit(""), F.lit("")).otherwise(strip_white(token)))
         .withColumns({
-            "article": F.when(token == F.lit(""), desc).otherwise(literal_remove(desc, F.col("size"))),
+            "article": F.when((token == F.lit("")) | (F.col("size") == F.lit("")), desc).otherwise(removed),
             "size_index": F.when(token == F.lit(""), F.lit(None)).otherwise(
                 F.greatest(F.array_position(sizes, F.col("size")) - 1, F.lit(0))).cast("int"),
         })

@@ -48,7 +48,8 @@ def receipt_header_rejects(rcv1_live: DataFrame, cfg: SiteConfig = DEFAULT_CONFI
         "reason", F.lit("receipt number is not a number"))
 
 
-def receipt_documents(headers: DataFrame, lines: DataFrame, cfg: SiteConfig = DEFAULT_CONFIG) -> DataFrame:
+def receipt_documents(headers: DataFrame, lines: DataFrame, cfg: SiteConfig = DEFAULT_CONFIG,
+                      drop_empty_lines: bool = False) -> DataFrame:
     """Receipt documents: header groups with their lines nested.
 
     ``lines`` are live rcv2 rows with ``nomor``.  Each header row pairs with
@@ -64,9 +65,10 @@ def receipt_documents(headers: DataFrame, lines: DataFrame, cfg: SiteConfig = DE
         F.col("_l_ponum").alias("ponum"), F.col("_l_invcode").alias("product_id"),
         F.col("_l_nomor").alias("id"), F.col("_l_qty").alias("qty"),
     )
-    return pairs.groupBy(*RECEIPT_DOC_KEYS).agg(
-        sorted_collect(["_l_nomor", "_l_ponum", "_l_invcode", "_l_qty"], element).alias("lines")
-    ).select(
+    nested = sorted_collect(["_l_nomor", "_l_ponum", "_l_invcode", "_l_qty"], element)
+    if drop_empty_lines:
+        nested = F.filter(nested, lambda x: x["id"].isNotNull())
+    return pairs.groupBy(*RECEIPT_DOC_KEYS).agg(nested.alias("lines")).select(
         *RECEIPT_DOC_KEYS,
         _lit_long(cfg.vendor_location_id).alias("location_id"),
         _lit_long(cfg.receipt_doc_dest_id).alias("location_dest_id"),
@@ -122,8 +124,14 @@ def receipt_line_rejects(lines: DataFrame, headers: DataFrame, variant_ids: Data
     return bad.select("nomor", "ponum", "invcode", "qty", "reason")
 
 
-def receipt_moves(good_lines: DataFrame, pickings: DataFrame, cfg: SiteConfig = DEFAULT_CONFIG) -> DataFrame:
-    """One move per valid receipt line, numbered by its staging number."""
+def receipt_moves(good_lines: DataFrame, pickings: DataFrame, cfg: SiteConfig = DEFAULT_CONFIG,
+                  uom_qty_from_line: bool = False) -> DataFrame:
+    """One move per valid receipt line, numbered by its staging number.
+
+    ``product_uom_qty`` is the site's fixed value, or the line quantity with
+    ``uom_qty_from_line``.
+    """
+    uom_qty = F.col("qty") if uom_qty_from_line else F.lit(cfg.receipt_uom_qty)
     p = pickings.select(F.col("id").alias("picking_id"), F.col("name").alias("_p_name"))
     l = good_lines.withColumn("picking_id", trimmed_code_to_long("ponum"))
     run_ts = F.lit(cfg.run_ts).cast("timestamp_ntz")
@@ -133,7 +141,7 @@ def receipt_moves(good_lines: DataFrame, pickings: DataFrame, cfg: SiteConfig =
         "picking_id",
         F.col("_item").alias("product_id"),
         F.col("qty").alias("product_qty"),
-        F.lit(cfg.receipt_uom_qty).cast("decimal(18,2)").alias("product_uom_qty"),
+        uom_qty.cast("decimal(18,2)").alias("product_uom_qty"),
         _lit_long(cfg.vendor_location_id).alias("location_id"),
         _lit_long(cfg.receipt_move_dest_id).alias("location_dest_id"),
         F.lit("draft").alias("state"),
@@ -168,13 +176,20 @@ def _return_pairs(headers: DataFrame, lines: DataFrame) -> DataFrame:
     return headers.join(l, headers["rtnum"] == l["_l_rtnum"], "left")
 
 
-def return_documents(headers: DataFrame, lines: DataFrame) -> DataFrame:
-    """Return documents with their lines nested in retst2 file order."""
+def return_documents(headers: DataFrame, lines: DataFrame, drop_empty_lines: bool = False) -> DataFrame:
+    """Return documents with their lines nested in retst2 file order.
+
+    A header without lines gets one all-NULL element, or an empty array with
+    ``drop_empty_lines``.
+    """
     pairs = _return_pairs(headers, lines)
-    element = F.struct(F.col("_l_invcode").alias("product_id"), F.col("_l_qty").alias("qty"))
-    return pairs.groupBy(*RETURN_DOC_KEYS).agg(
-        sorted_collect(["_l_record", "record"], element).alias("lines")
-    )
+    element = F.struct(F.col("_l_invcode").alias("product_id"), F.col("_l_qty").alias("qty"),
+                       F.col("_l_record").alias("_line"))
+    nested = sorted_collect(["_l_record", "record"], element)
+    if drop_empty_lines:
+        nested = F.filter(nested, lambda x: x["_line"].isNotNull())
+    nested = F.transform(nested, lambda x: F.struct(x["product_id"].alias("product_id"), x["qty"].alias("qty")))
+    return pairs.groupBy(*RETURN_DOC_KEYS).agg(nested.alias("lines"))
 
 
 def return_document_heads(headers: DataFrame, lines: DataFrame | None = None) -> DataFrame:

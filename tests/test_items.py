@@ -44,3 +44,9 @@ def test_split_on_pattern_is_literal_and_untrimmed(spark):
         [(1, "BOOT 37 37"), (2, "BOOT 38"), (3, "CAP"), (4, None)], "record long, desc1 string")
     got = {r["record"]: (r["size"], r["article"]) for r in split_on_pattern(df).collect()}
     assert got == {1: ("37", "BOOT  "), 2: ("38", "BOOT "), 3: ("", "CAP"), 4: ("", None)}
+
+
+def test_token_only_keeps_other_letters(spark):
+    df = spark.createDataFrame([(1, "SOCKS S"), (2, "JEANS 30 BLUE 30"), (3, "CAP")], "i int, desc1 string")
+    got = {r["i"]: r["article"] for r in item_sizes(df, token_only=True).collect()}
+    assert got == {1: "SOCKS ", 2: "JEANS  BLUE 30", 3: "CAP"}

@@ -83,3 +83,22 @@ def test_staging_skips_missing_file_and_numbers_consecutively(spark, sf001):
         assert s["last_nomor"] - s["first_nomor"] + 1 == s["row_count"]
     sup = store.read("staged_sup")
     assert sup.filter(F.col("valdord") != 0).count() == 0
+
+
+def test_document_options(spark, sf001):
+    from stockshift.operators import stock as stk
+
+    v = RunViews(spark, sf001)
+    plain = v.receipt_documents
+    dropped = stk.receipt_documents(v.receipt_headers, v.receipt_lines, v.cfg, drop_empty_lines=True)
+    empty = plain.filter(F.size(F.filter("lines", lambda x: x["id"].isNotNull())) == 0).count()
+    assert empty > 0
+    assert dropped.filter(F.size("lines") == 0).count() == empty
+    rd = stk.return_documents(v.return_headers, v.return_lines, drop_empty_lines=True)
+    assert rd.filter(F.size("lines") == 0).count() == v.return_documents.filter(
+        F.exists("lines", lambda x: x["product_id"].isNull() & x["qty"].isNull()) & (F.size("lines") == 1)).count()
+    from stockshift.operators.stock import classify_receipt_lines, receipt_moves
+
+    good, _ = classify_receipt_lines(v.receipt_lines, v.receipt_headers, v.variants.select("id"))
+    m = receipt_moves(good, v.receipt_pickings, v.cfg, uom_qty_from_line=True)
+    assert m.filter(F.col("product_uom_qty") != F.col("product_qty")).count() == 0
