@@ -40,3 +40,17 @@ def literal_remove(text, token) -> Column:
 def first_match(text, pattern: str) -> Column:
     """Leftmost match of a Java regular expression, '' when there is none."""
     return F.coalesce(F.regexp_extract(_col(text), pattern, 0), F.lit(""))
+
+
+def spread_null_key(key, salt, numeric: bool = False) -> Column:
+    """A join key whose NULLs become distinct values that match nothing.
+
+    NULL keys never match in an equi-join, but they still hash to one
+    partition; a large share of NULLs would land in one task.  Replacing each
+    NULL with a per-row value (a negative number, or text starting with
+    U+0000) spreads them out and keeps the join result the same.
+    """
+    key, salt = _col(key), _col(salt)
+    if numeric:
+        return F.coalesce(key, -F.abs(salt.cast("bigint")) - F.lit(1))
+    return F.coalesce(key, F.concat(F.lit("\u0000"), salt.cast("string")))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from stockshift.config import DEFAULT_CONFIG, SiteConfig
 from stockshift.functions.nested import sort_key, sorted_collect
-from stockshift.functions.text import ascii_digits, code_to_long
+from stockshift.functions.text import ascii_digits, code_to_long, spread_null_key
 from stockshift.operators.merge import winner_per_key
 
 GROUP_KEYS = ("article", "vendor", "vendor_id", "category_id", "list_price", "standard_price")
@@ -37,10 +37,11 @@ def item_vendor(items: DataFrame, sup_live: DataFrame) -> DataFrame:
     item rows.
     """
     sup = latest_suppliers(sup_live).select(F.col("code").alias("_sup_code"), F.col("descr").alias("vendor"))
-    with_prefix = items.withColumn("prefix", F.substring("code", 1, 3))
+    with_prefix = items.withColumn("prefix", F.substring("code", 1, 3)).withColumn(
+        "_jk", spread_null_key("prefix", "record"))
     return (
-        with_prefix.join(sup, with_prefix["prefix"] == sup["_sup_code"], "left")
-        .drop("_sup_code")
+        with_prefix.join(sup, with_prefix["_jk"] == sup["_sup_code"], "left")
+        .drop("_sup_code", "_jk")
         .withColumn("vendor_id", code_to_long(F.col("prefix")))
     )
 
@@ -78,7 +79,8 @@ def category_rejects(inv_live: DataFrame) -> DataFrame:
 def item_category(items: DataFrame, cats: DataFrame) -> DataFrame:
     """Add category_id: the category whose name equals the class code exactly."""
     c = cats.select(F.col("name").alias("_cat_name"), F.col("id").alias("category_id"))
-    return items.join(c, items["mclscode"] == c["_cat_name"], "left").drop("_cat_name")
+    keyed = items.withColumn("_jk", spread_null_key("mclscode", "record"))
+    return keyed.join(c, keyed["_jk"] == c["_cat_name"], "left").drop("_cat_name", "_jk")
 
 
 def size_values(staged: DataFrame, cfg: SiteConfig = DEFAULT_CONFIG) -> DataFrame:

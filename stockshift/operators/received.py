@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from stockshift.config import DEFAULT_CONFIG, SiteConfig
 from stockshift.functions.dates import at_midnight
 from stockshift.functions.nested import sorted_collect
-from stockshift.functions.text import code_to_long, trimmed_code_to_long
+from stockshift.functions.text import code_to_long, spread_null_key, trimmed_code_to_long
 from stockshift.operators.keys import consecutive_ids
 from stockshift.operators.merge import split_rejects, upsert
 
@@ -104,8 +104,9 @@ def match_pickings(headers: DataFrame, base: int, cfg: SiteConfig = DEFAULT_CONF
 
 def _classify(pairs: DataFrame, variant_ids: DataFrame):
     p = pairs.filter(F.col("_l_invcode").isNotNull()).withColumn("_item", code_to_long("_l_invcode"))
+    p = p.withColumn("_jk", spread_null_key("_item", "_l_record", numeric=True))
     vids = variant_ids.select(F.col("id").alias("_v_id")).distinct().withColumn("_has_v", F.lit(True))
-    p = p.join(vids, p["_item"] == vids["_v_id"], "left")
+    p = p.join(vids, p["_jk"] == vids["_v_id"], "left").drop("_jk")
     good, bad = split_rejects(p, [
         ("unknown item", F.col("_has_v").isNull()),
         ("no quantity", F.col("_l_qrcv").isNull()),

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from stockshift.config import DEFAULT_CONFIG, SiteConfig
 from stockshift.functions.dates import at_midnight
 from stockshift.functions.nested import sorted_collect
-from stockshift.functions.text import code_to_long, trimmed_code_to_long
+from stockshift.functions.text import code_to_long, spread_null_key, trimmed_code_to_long
 from stockshift.operators.keys import consecutive_ids
 from stockshift.operators.merge import split_rejects, winner_per_key
 
@@ -105,11 +105,13 @@ def classify_receipt_lines(lines: DataFrame, headers: DataFrame, variant_ids: Da
     """(good, rejects) receipt lines; rejects carry the first failing reason."""
     ponums = headers.select(F.col("ponum").alias("_h_ponum")).distinct().withColumn("_has_h", F.lit(True))
     vids = variant_ids.select(F.col("id").alias("_v_id")).distinct().withColumn("_has_v", F.lit(True))
+    keyed = lines.withColumn("_jk", spread_null_key("ponum", "nomor"))
     t = (
-        lines.join(ponums, lines["ponum"] == ponums["_h_ponum"], "left")
+        keyed.join(ponums, keyed["_jk"] == ponums["_h_ponum"], "left")
         .withColumn("_item", code_to_long("invcode"))
+        .withColumn("_jk", spread_null_key("_item", "nomor", numeric=True))
     )
-    t = t.join(vids, t["_item"] == vids["_v_id"], "left")
+    t = t.join(vids, t["_jk"] == vids["_v_id"], "left").drop("_jk")
     good, bad = split_rejects(t, [
         ("no receipt", F.col("_has_h").isNull()),
         ("unknown item", F.col("_has_v").isNull()),
@@ -239,8 +241,9 @@ def return_move_candidates(headers: DataFrame, lines: DataFrame, winners: DataFr
     kept = headers.join(w, cond, "left_semi")
     pairs = _return_pairs(kept, lines).filter(F.col("_l_record").isNotNull())
     vids = variant_ids.select(F.col("id").alias("_v_id")).distinct().withColumn("_has_v", F.lit(True))
-    pairs = pairs.withColumn("_item", code_to_long("_l_invcode"))
-    pairs = pairs.join(vids, pairs["_item"] == vids["_v_id"], "left")
+    pairs = pairs.withColumn("_item", code_to_long("_l_invcode")).withColumn(
+        "_jk", spread_null_key("_item", "_l_record", numeric=True))
+    pairs = pairs.join(vids, pairs["_jk"] == vids["_v_id"], "left").drop("_jk")
     good, bad = split_rejects(pairs, [
         ("unknown item", F.col("_has_v").isNull()),
         ("no quantity", F.col("_l_qty").isNull()),
