@@ -124,9 +124,9 @@ def _schema(ddl: str):
 def catalogue_tables(views: RunViews) -> dict[str, DataFrame]:
     """The nine catalogue tables of one run, computed from checkpointed members."""
     cfg = views.cfg
-    views.pin("members")
+    views.pin_catalogue()
     members = views.members
-    templates = cat.product_templates(cat.groups_from_members(members))
+    templates = cat.product_templates(views.groups)
     return {
         "product_attribute": cat.size_attribute(views.spark, cfg),
         "product_attribute_value": cat.size_values(views.staged_items, cfg),
@@ -164,7 +164,7 @@ def load_catalogue_into(views: RunViews, store: TableStore) -> DataFrame:
         merged = _merge_catalogue_table(name, old, conform(new, schema) if name != "product_template" else new)
         store.write(name, conform(merged, schema))
     store.write("category_rejects", cat.category_rejects(views.x.live("inv")))
-    store.write("rollup_rejects", cat.rollup_rejects(cat.groups_from_members(views.members)))
+    store.write("rollup_rejects", cat.rollup_rejects(views.groups))
     store.write("variant_rejects", cat.variant_rejects(views.members))
     counts = [(name, store.read(name).count()) for name in tables]
     return views.spark.createDataFrame(counts, "table_name string, row_count bigint")

@@ -17,20 +17,25 @@ def _v(spark, data_dir) -> RunViews:
     return RunViews(spark, data_dir)
 
 
+def _pinned(spark, data_dir) -> RunViews:
+    """Views whose catalogue is computed once, for reports that read pickings, moves and products."""
+    return RunViews(spark, data_dir).pin_catalogue()
+
+
 def movement_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    v = _v(spark, data_dir)
+    v = _pinned(spark, data_dir)
     return rep.movement_report(v.pickings, v.moves, v.x.table("stock_location"), v.x.table("res_partner"),
                                v.templates)
 
 
 def movement_report_via_variants(spark: SparkSession, data_dir: str) -> DataFrame:
-    v = _v(spark, data_dir)
+    v = _pinned(spark, data_dir)
     return rep.movement_report(v.pickings, v.moves, v.x.table("stock_location"), v.x.table("res_partner"),
                                v.templates, variants=v.variants)
 
 
 def returns_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    v = _v(spark, data_dir)
+    v = _pinned(spark, data_dir)
     return rep.returns_report(v.pickings, v.moves, v.x.table("stock_location"), v.x.table("res_partner"))
 
 
@@ -68,7 +73,7 @@ def products_per_vendor_prefix3(spark: SparkSession, data_dir: str, prefix_len:
 
 
 def table_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
-    v = _v(spark, data_dir)
+    v = _pinned(spark, data_dir)
     return rep.table_freshness({
         "product_product": v.variants,
         "product_template": v.templates,

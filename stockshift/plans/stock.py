@@ -127,7 +127,7 @@ def load_receipts_into(views: RunViews, store: TableStore) -> DataFrame:
     goes to ``picking_sequence``.  Rerunning gives the same tables.
     """
     cfg = views.cfg
-    views.pin("variants")
+    views.pin_catalogue()
     written_p, written_m = _replace_documents(store, cfg.receipt_prefix, views.receipt_pickings, views.receipt_moves)
     store.write("receipt_line_rejects", views.receipt_line_rejects)
     store.write("picking_sequence", next_id(written_p.select("id"), cfg.next_id_gap))
@@ -137,7 +137,7 @@ def load_receipts_into(views: RunViews, store: TableStore) -> DataFrame:
 
 def load_returns_into(views: RunViews, store: TableStore) -> DataFrame:
     """Replace the return pickings (names starting RET) and their moves in ``store``."""
-    views.pin("variants", "receipt_pickings")
+    views.pin_catalogue().pin("receipt_pickings")
     written_p, written_m = _replace_documents(store, "RET", views.return_pickings, views.return_moves)
     store.write("return_rejects", views.return_rejects)
     store.write("return_line_rejects", views.return_line_rejects)
@@ -147,7 +147,7 @@ def load_returns_into(views: RunViews, store: TableStore) -> DataFrame:
 
 def reset_stock_documents_into(views: RunViews, store: TableStore) -> DataFrame:
     """Overwrite pickings and moves with a full reload of receipts and returns."""
-    views.pin("variants", "receipt_pickings")
+    views.pin_catalogue().pin("receipt_pickings")
     parts = {
         "receipt_pickings": views.receipt_pickings, "receipt_moves": views.receipt_moves,
         "return_pickings": views.return_pickings, "return_moves": views.return_moves,

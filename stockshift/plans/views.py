@@ -40,6 +40,13 @@ class RunViews:
             self.__dict__[n] = getattr(self, n).checkpoint(eager=True)
         return self
 
+    def pin_catalogue(self) -> "RunViews":
+        """Checkpoint the rollup members once; groups, templates and variants then derive from them."""
+        if "members" not in self.__dict__ or "groups" not in self.__dict__:
+            self.pin("members")
+            self.__dict__["groups"] = cat.groups_from_members(self.members)
+        return self
+
     # --- staging -------------------------------------------------------------
     def sequenced(self, name: str) -> DataFrame:
         """Live rows of an extract with ``nomor``, the counter across the load order."""
