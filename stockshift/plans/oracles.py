@@ -204,7 +204,7 @@ ri AS (
          CASE WHEN regexp_full_match(substr(si2.code, 1, 3), '[0-9]+') THEN TRY_CAST(substr(si2.code, 1, 3) AS BIGINT) END
            AS vendor_id,
          c.id AS category_id, si2.sellprc AS list_price, si2.costprc AS standard_price,
-         si2.record, si2.code, si2.desc1, si2.size, si2.size_index, si2.lqoh
+         si2.record, si2.code, si2.desc1, si2.size, si2.size_index, si2.lqoh, si2.mclscode
   FROM si2 LEFT JOIN sl ON sl.code = substr(si2.code, 1, 3) LEFT JOIN cats c ON c.name = si2.mclscode),
 g AS (
   SELECT article, vendor, vendor_id, category_id, list_price, standard_price,
@@ -458,6 +458,56 @@ UNION ALL SELECT 'stock_move', (SELECT count(*) FROM rm) + (SELECT count(*) FROM
        CASE WHEN (SELECT count(*) FROM rm) > 0 THEN TIMESTAMP '2024-01-01 00:00:00' END"""
 
 
+
+PRODUCT_ROLLUP_SQL = f"""WITH {_CATALOGUE}
+SELECT article, vendor, vendor_id, category_id, list_price, standard_price,
+       CASE WHEN regexp_full_match(min(code), '[0-9]+') THEN TRY_CAST(min(code) AS BIGINT) END AS id,
+       count(*) AS jm, list(size ORDER BY size) AS sizerange, sum(lqoh) AS onhand, min(mclscode) AS mclass,
+       NOT coalesce(sum(lqoh) < 1, false) AS active, count(*) > 1 AS isvariant,
+       list(struct_pack(barcode := code, attribut := size, desc1 := desc1, onhand := lqoh, attribute := size_index)
+            ORDER BY code NULLS LAST, desc1 NULLS LAST, lqoh NULLS LAST, size_index NULLS LAST) AS product
+FROM ri GROUP BY article, vendor, vendor_id, category_id, list_price, standard_price"""
+
+RECEIPT_DOCUMENTS_SQL = f"""WITH {_CATALOGUE}, {_VARIANT_IDS}, {_RECEIPT_HEADERS}, {_RECEIPT_LINES},
+pairs AS (SELECT rv.id, rv.name, rv.partner_id, rv.podate, l.ponum AS lp, l.invcode, l.nomor, l.qty
+          FROM rv LEFT JOIN ln l ON l.ponum = rv.ponum)
+SELECT id, name, partner_id, podate AS scheduled_date, CAST(8 AS BIGINT) AS location_id,
+       CAST(12 AS BIGINT) AS location_dest_id,
+       list(struct_pack(ponum := lp, product_id := invcode, id := nomor, qty := qty)
+            ORDER BY nomor NULLS LAST, lp NULLS LAST, invcode NULLS LAST, qty NULLS LAST) AS lines
+FROM pairs GROUP BY id, name, partner_id, podate"""
+
+RETURN_DOCUMENTS_SQL = f"""WITH {_RECEIPT_HEADERS}, {_RETURN_DOCS},
+rl AS (SELECT *, row_number() OVER () AS lrecord FROM retst2),
+pairs AS (SELECT tv.id, tv.name, tv.location_id, tv.date, tv.record, l.lrecord, l.invcode, l.qty
+          FROM tv LEFT JOIN rl l ON l.rtnum = tv.rtnum AND NOT l.deleted)
+SELECT id, name, location_id, date,
+       list(struct_pack(product_id := invcode, qty := qty) ORDER BY lrecord NULLS LAST, record) AS lines
+FROM pairs GROUP BY id, name, location_id, date"""
+
+MOVEMENT_REPORT_SQL = f"""WITH {_CATALOGUE}, {_VARIANT_IDS}, {_RECEIPT_HEADERS}, {_RECEIPT_LINES}, {_RETURN_DOCS},
+{_RETURN_ELEMENTS},
+tt AS (SELECT id, article FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY article ASC NULLS LAST,
+         vendor ASC NULLS LAST, vendor_id ASC NULLS LAST, category_id ASC NULLS LAST, list_price ASC NULLS LAST,
+         standard_price ASC NULLS LAST) AS rn FROM g WHERE id IS NOT NULL) WHERE rn = 1),
+pk AS (SELECT id, name, partner_id, CAST(podate AS TIMESTAMP) AS sd, CAST(8 AS BIGINT) AS loc, CAST(13 AS BIGINT) AS dest
+       FROM rp
+       UNION ALL SELECT id, 'RET/' || CAST(id AS VARCHAR), CAST(NULL AS BIGINT), CAST(date AS TIMESTAMP),
+       CAST(13 AS BIGINT), location_id FROM tp),
+mv AS (SELECT rp.id AS picking_id, CAST(rj.invcode AS BIGINT) AS product_id, rj.qty AS product_qty
+       FROM rj JOIN rp ON rp.id = CAST(trim(rj.ponum) AS BIGINT) WHERE rj.reason IS NULL
+       UNION ALL SELECT id, CAST(invcode AS BIGINT), CAST(NULL AS DECIMAL(18,2)) FROM tg),
+pr AS (SELECT pk.*, s.name AS source, d.name AS destination, r.name AS partner, strftime(pk.sd, '%d/%m') AS day
+       FROM pk LEFT JOIN stock_location s ON s.id = pk.loc LEFT JOIN stock_location d ON d.id = pk.dest
+       LEFT JOIN res_partner r ON r.id = pk.partner_id),
+el AS (SELECT pr.name, pr.day, pr.source, pr.destination, pr.partner, mv.product_qty, tt.id AS tid, tt.article AS tname
+       FROM pr LEFT JOIN mv ON mv.picking_id = pr.id LEFT JOIN tt ON tt.id = mv.product_id)
+SELECT name, day, source, destination, partner, count(*) AS jml,
+       list(struct_pack(name := tname, id := tid, qty := product_qty)
+            ORDER BY tid NULLS LAST, product_qty NULLS LAST, tname NULLS LAST) AS lines
+FROM el GROUP BY name, day, source, destination, partner"""
+
+
 def oracle_queries() -> dict[str, str]:
     """Job name -> DuckDB SQL of its result."""
     return {
@@ -505,4 +555,8 @@ def oracle_queries() -> dict[str, str]:
         "match_pickings": MATCH_PICKINGS_SQL,
         "received_moves": RECEIVED_MOVES_SQL,
         "table_freshness": TABLE_FRESHNESS_SQL,
+        "product_rollup": PRODUCT_ROLLUP_SQL,
+        "receipt_documents": RECEIPT_DOCUMENTS_SQL,
+        "return_documents": RETURN_DOCUMENTS_SQL,
+        "movement_report": MOVEMENT_REPORT_SQL,
     }
