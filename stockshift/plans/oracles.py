@@ -508,6 +508,60 @@ SELECT name, day, source, destination, partner, count(*) AS jml,
 FROM el GROUP BY name, day, source, destination, partner"""
 
 
+
+# Shared CTE: all pickings (receipts, then kept returns) with their fields.
+_ALL_PICKINGS = """
+pk AS (SELECT id, name, partner_id, CAST(podate AS TIMESTAMP) AS sd, CAST(8 AS BIGINT) AS loc, CAST(13 AS BIGINT) AS dest,
+              CAST(1 AS BIGINT) AS ptype
+       FROM rp
+       UNION ALL SELECT id, 'RET/' || CAST(id AS VARCHAR), CAST(NULL AS BIGINT), CAST(date AS TIMESTAMP),
+       CAST(13 AS BIGINT), location_id, CAST(5 AS BIGINT) FROM tp)
+"""
+
+RECEIVED_DOCUMENTS_SQL = """
+WITH h AS (SELECT *, row_number() OVER () AS record FROM rcv1),
+l AS (SELECT *, row_number() OVER () AS lrecord FROM rcv2),
+pairs AS (SELECT h.record, h.ponum, h.podate, h.suplier, l.ponum AS lp, l.invcode, l.qrcv, l.lrecord
+          FROM h LEFT JOIN l ON l.ponum = h.ponum AND NOT l.deleted WHERE NOT h.deleted)
+SELECT record, CAST(1 AS BIGINT) AS location_id, CAST(11 AS BIGINT) AS location_dest_id,
+       CASE WHEN regexp_full_match(trim(suplier), '[0-9]+') THEN TRY_CAST(trim(suplier) AS BIGINT) END AS partner_id,
+       podate, 'WH/IN/' || ponum AS name,
+       list(struct_pack(name := lp, product_id := invcode, date := podate, date_expected := podate,
+                        picking_id := CAST(1 AS BIGINT), product_uom := CAST(1 AS BIGINT),
+                        location_id := CAST(1 AS BIGINT), location_dest_id := CAST(1 AS BIGINT), quantity_done := qrcv)
+            ORDER BY lrecord NULLS LAST) AS lines
+FROM pairs GROUP BY record, ponum, podate, suplier"""
+
+DAILY_PARTNERS_SQL = f"""WITH {_RECEIPT_HEADERS}, {_RETURN_DOCS}, {_ALL_PICKINGS}
+SELECT pk.sd AS scheduled_date, strftime(pk.sd, '%d/%b') AS day, list(r.name ORDER BY pk.id) AS names
+FROM pk LEFT JOIN res_partner r ON r.id = pk.partner_id GROUP BY pk.sd"""
+
+RECEIPT_CALENDAR_SQL = f"""WITH {_RECEIPT_HEADERS},
+c AS (SELECT strftime(CAST(podate AS TIMESTAMP), '%y%m') AS yymm,
+             rpad(strftime(CAST(podate AS TIMESTAMP), '%B'), 9, ' ') AS month,
+             strftime(CAST(podate AS TIMESTAMP), '%d-%m') AS tanggal, CAST(podate AS TIMESTAMP) AS tgl FROM rp)
+SELECT yymm, month, list(struct_pack(tanggal := tanggal, tgl := tgl) ORDER BY tgl NULLS LAST, tanggal NULLS LAST) AS days
+FROM c GROUP BY yymm, month"""
+
+RETURNS_REPORT_SQL = f"""WITH {_CATALOGUE}, {_VARIANT_IDS}, {_RECEIPT_HEADERS}, {_RETURN_DOCS}, {_RETURN_ELEMENTS},
+{_ALL_PICKINGS},
+mv AS (SELECT id AS picking_id, CAST(invcode AS BIGINT) AS product_id FROM tg),
+pr AS (SELECT pk.*, s.name AS source, d.name AS destination, r.name AS partner FROM pk
+       LEFT JOIN stock_location s ON s.id = pk.loc LEFT JOIN stock_location d ON d.id = pk.dest
+       LEFT JOIN res_partner r ON r.id = pk.partner_id WHERE starts_with(pk.name, 'RET'))
+SELECT strftime(pr.sd, '%d/%m/%y') AS day, pr.partner, pr.source, pr.destination, pr.loc AS location_id, pr.id, pr.name,
+       pr.ptype AS picking_type_id, pr.partner_id, CAST(1 AS BIGINT) AS company_id, CAST(NULL AS BIGINT) AS owner_id,
+       CAST(NULL AS BIGINT) AS sale_id, list(struct_pack(id := mv.product_id) ORDER BY mv.product_id NULLS LAST) AS products
+FROM pr LEFT JOIN mv ON mv.picking_id = pr.id
+GROUP BY pr.sd, pr.partner, pr.source, pr.destination, pr.loc, pr.id, pr.name, pr.ptype, pr.partner_id"""
+
+MOVEMENT_REPORT_VIA_VARIANTS_SQL = MOVEMENT_REPORT_SQL.replace(
+    "LEFT JOIN tt ON tt.id = mv.product_id",
+    "LEFT JOIN (SELECT vid, max(rollup_id) AS tmpl FROM nm WHERE vid IS NOT NULL GROUP BY vid) vv ON vv.vid = mv.product_id "
+    "LEFT JOIN tt ON tt.id = vv.tmpl",
+).replace("tt.id AS tid, tt.article AS tname", "vv.tmpl AS tid, tt.article AS tname")
+
+
 def oracle_queries() -> dict[str, str]:
     """Job name -> DuckDB SQL of its result."""
     return {
@@ -559,4 +613,9 @@ def oracle_queries() -> dict[str, str]:
         "receipt_documents": RECEIPT_DOCUMENTS_SQL,
         "return_documents": RETURN_DOCUMENTS_SQL,
         "movement_report": MOVEMENT_REPORT_SQL,
+        "received_documents": RECEIVED_DOCUMENTS_SQL,
+        "daily_partners": DAILY_PARTNERS_SQL,
+        "receipt_calendar": RECEIPT_CALENDAR_SQL,
+        "returns_report": RETURNS_REPORT_SQL,
+        "movement_report_via_variants": MOVEMENT_REPORT_VIA_VARIANTS_SQL,
     }
