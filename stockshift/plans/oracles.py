@@ -562,6 +562,58 @@ MOVEMENT_REPORT_VIA_VARIANTS_SQL = MOVEMENT_REPORT_SQL.replace(
 ).replace("tt.id AS tid, tt.article AS tname", "vv.tmpl AS tid, tt.article AS tname")
 
 
+
+SPLIT_ON_PATTERN_SQL = """
+WITH i AS (SELECT *, row_number() OVER () AS record FROM inv),
+t AS (SELECT record, desc1, coalesce(regexp_extract(desc1, '37|38', 0), '') AS size FROM i WHERE NOT deleted)
+SELECT record, desc1, size, CASE WHEN size = '' THEN desc1 ELSE replace(desc1, size, '') END AS article FROM t"""
+
+PREVIEW_STAGED_ITEMS_SQL = f"""WITH {_CATALOGUE}
+SELECT record, desc1, size, article, size_index FROM si2 ORDER BY record LIMIT 100"""
+
+DBF_SCAN_SQL = """
+WITH i AS (SELECT *, row_number() OVER () AS record FROM inv)
+SELECT record, code, desc1, mclscode, sellprc, costprc, lqoh, qoh FROM i WHERE NOT deleted"""
+
+_TEMPLATE_WINNERS = """
+tw2 AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY article ASC NULLS LAST,
+          vendor ASC NULLS LAST, vendor_id ASC NULLS LAST, category_id ASC NULLS LAST, list_price ASC NULLS LAST,
+          standard_price ASC NULLS LAST) AS rn FROM g WHERE id IS NOT NULL) WHERE rn = 1)
+"""
+
+PRODUCT_TEMPLATES_ENRICHED_SQL = f"""WITH {_CATALOGUE}, {_TEMPLATE_WINNERS}
+SELECT id, article AS name, list_price, standard_price, NOT coalesce(onhand < 1, false) AS active,
+       CAST(coalesce(category_id, 1) AS BIGINT) AS categ_id, vendor_id,
+       coalesce(CAST(category_id AS VARCHAR), 'None') AS description
+FROM tw2"""
+
+ATTRIBUTE_LINES_SQL = f"""WITH {_CATALOGUE}, {_TEMPLATE_WINNERS}
+SELECT id, id AS product_tmpl_id, CAST(1 AS BIGINT) AS attribute_id FROM tw2"""
+
+ATTACH_PRODUCT_IMAGES_SQL = f"""WITH {_CATALOGUE}, {_TEMPLATE_WINNERS},
+p AS (SELECT id FROM tw2 WHERE coalesce(category_id, 1) = 7103),
+f AS (SELECT path, content, regexp_extract(path, '[^/]*$') AS fname FROM image_files WHERE length > 0),
+im AS (SELECT p.id, min(f.path) AS path FROM p JOIN f ON f.fname = CAST(p.id AS VARCHAR) || '.jpg' GROUP BY p.id)
+SELECT im.id, im.path, to_base64(f.content) AS image, to_base64(f.content) AS image_medium
+FROM im JOIN image_files f ON f.path = im.path"""
+
+EXPORT_MOVEMENT_JSON_SQL = MOVEMENT_REPORT_SQL
+
+EXPORT_MOVEMENT_SHEET_SQL = f"""WITH mr AS ({MOVEMENT_REPORT_SQL}),
+named AS (SELECT name, day, source, destination, partner, jml,
+                 list_filter(lines, lambda x: x.name IS NOT NULL) AS nl FROM mr),
+flat AS (SELECT name, day, source, destination, partner, jml, unnest(nl) AS el FROM named WHERE len(nl) > 0)
+SELECT name, day, source, destination, partner, jml, el.name AS product_name, el.id AS product_id, el.qty AS qty FROM flat
+UNION ALL SELECT name, day, source, destination, partner, jml, CAST(NULL AS VARCHAR), CAST(NULL AS BIGINT),
+       CAST(NULL AS DECIMAL(18,2)) FROM named WHERE len(nl) = 0"""
+
+SALES_LINES_STREAM_SQL = SALES_LINES_SQL
+
+STAGE_ITEMS_STREAM_SQL = f"""WITH {_CATALOGUE}
+SELECT row_number() OVER (ORDER BY record) AS nomor, code, desc1, mclscode, sellprc, costprc, lqoh, qoh,
+       size, article, size_index, 0 AS categ_id FROM si2"""
+
+
 def oracle_queries() -> dict[str, str]:
     """Job name -> DuckDB SQL of its result."""
     return {
@@ -618,4 +670,14 @@ def oracle_queries() -> dict[str, str]:
         "receipt_calendar": RECEIPT_CALENDAR_SQL,
         "returns_report": RETURNS_REPORT_SQL,
         "movement_report_via_variants": MOVEMENT_REPORT_VIA_VARIANTS_SQL,
+        "split_on_pattern": SPLIT_ON_PATTERN_SQL,
+        "preview_staged_items": PREVIEW_STAGED_ITEMS_SQL,
+        "dbf_scan": DBF_SCAN_SQL,
+        "product_templates_enriched": PRODUCT_TEMPLATES_ENRICHED_SQL,
+        "attribute_lines": ATTRIBUTE_LINES_SQL,
+        "attach_product_images": ATTACH_PRODUCT_IMAGES_SQL,
+        "export_movement_json": EXPORT_MOVEMENT_JSON_SQL,
+        "export_movement_sheet": EXPORT_MOVEMENT_SHEET_SQL,
+        "sales_lines_stream": SALES_LINES_STREAM_SQL,
+        "stage_items_stream": STAGE_ITEMS_STREAM_SQL,
     }

@@ -28,9 +28,13 @@ def flatten_movement_lines(report: DataFrame) -> DataFrame:
 
 
 def export_sheet(rows: DataFrame, path: str) -> None:
-    """CSV with a header row."""
-    rows.write.mode("errorifexists").option("header", "true").csv(path)
+    """CSV with a header row; values keep their blanks (Spark trims them by default)."""
+    (rows.write.mode("errorifexists").option("header", "true")
+     .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
+     .csv(path))
 
 
 def read_sheet(spark: SparkSession, path: str, schema) -> DataFrame:
-    return spark.read.schema(schema).option("header", "true").csv(path)
+    return (spark.read.schema(schema).option("header", "true").option("multiLine", "true")
+            .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
+            .csv(path))
