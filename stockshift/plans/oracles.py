@@ -614,6 +614,60 @@ SELECT row_number() OVER (ORDER BY record) AS nomor, code, desc1, mclscode, sell
        size, article, size_index, 0 AS categ_id FROM si2"""
 
 
+
+def _count(sql: str) -> str:
+    return f"(SELECT count(*) FROM ({sql}))"
+
+
+LOAD_RECEIPTS_SQL = f"""WITH {_CATALOGUE}, {_VARIANT_IDS}, {_RECEIPT_HEADERS}, {_RECEIPT_LINES},
+rm AS (SELECT CAST(trim(ponum) AS BIGINT) AS picking_id, qty FROM rj WHERE reason IS NULL)
+SELECT rp.id, rp.name, rp.partner_id, CAST(rp.podate AS TIMESTAMP) AS scheduled_date, count(rm.picking_id) AS moves,
+       CAST(sum(rm.qty) AS DECIMAL(28,2)) AS qty
+FROM rp LEFT JOIN rm ON rm.picking_id = rp.id GROUP BY rp.id, rp.name, rp.partner_id, rp.podate"""
+
+LOAD_RETURNS_SQL = f"""WITH {_CATALOGUE}, {_VARIANT_IDS}, {_RECEIPT_HEADERS}, {_RETURN_DOCS}, {_RETURN_ELEMENTS}
+SELECT tp.id, 'RET/' || CAST(tp.id AS VARCHAR) AS name, tp.location_id AS location_dest_id,
+       CAST(tp.date AS TIMESTAMP) AS scheduled_date, count(tg.id) AS moves, CAST(sum(tg.qty) AS DECIMAL(28,2)) AS qty
+FROM tp LEFT JOIN tg ON tg.id = tp.id GROUP BY tp.id, tp.location_id, tp.date"""
+
+RESET_STOCK_DOCUMENTS_SQL = f"""
+SELECT 'receipt_pickings' AS kind, {_count(RECEIPT_PICKINGS_SQL)} AS row_count
+UNION ALL SELECT 'receipt_moves', {_count(RECEIPT_MOVES_SQL)}
+UNION ALL SELECT 'return_pickings', {_count(RETURN_PICKINGS_SQL)}
+UNION ALL SELECT 'return_moves', {_count(RETURN_MOVES_SQL)}"""
+
+STAGE_EXTRACTS_SQL = f"""
+SELECT table_name, count(*) AS row_count, min(nomor) AS first_nomor, max(nomor) AS last_nomor
+FROM ({LOAD_SEQUENCE_SQL}) GROUP BY table_name"""
+
+_CATALOGUE_COUNTS = f"""
+SELECT 'product_attribute' AS table_name, CAST(1 AS BIGINT) AS row_count
+UNION ALL SELECT 'product_attribute_value', {_count(SIZE_VALUES_SQL)}
+UNION ALL SELECT 'product_category', {_count(CATEGORIES_SQL)}
+UNION ALL SELECT 'product_template', {_count(PRODUCT_TEMPLATES_SQL)}
+UNION ALL SELECT 'product_template_attribute_line', {_count(ATTRIBUTE_LINES_SQL)}
+UNION ALL SELECT 'product_product', {_count(PRODUCT_VARIANTS_SQL)}
+UNION ALL SELECT 'product_template_attribute_value', {_count(TEMPLATE_SIZE_VALUES_SQL)}
+UNION ALL SELECT 'product_attribute_value_product_product_rel', {_count(VARIANT_SIZE_LINKS_SQL)}
+UNION ALL SELECT 'product_attribute_value_product_template_attribute_line_rel', {_count(LINE_SIZE_LINKS_SQL)}"""
+
+LOAD_CATALOGUE_SQL = _CATALOGUE_COUNTS
+
+FULL_SYNC_SQL = f"""{_CATALOGUE_COUNTS}
+UNION ALL SELECT 'res_partner', {_count(PLACEHOLDER_PARTNERS_SQL)}
+UNION ALL SELECT 'stock_picking', {_count(MATCH_PICKINGS_SQL)}
+UNION ALL SELECT 'stock_move', {_count(RECEIVED_MOVES_SQL)}
+UNION ALL SELECT 'stock_quant', {_count(STOCK_QUANTS_SQL)}"""
+
+
+
+SAVED_QUERY_RUN_SQL = """
+SELECT h.suplier AS supplier_code, count(DISTINCT h.ponum) AS receipts, count(l.ponum) AS lines, sum(l.qrcv) AS received
+FROM rcv1 h LEFT JOIN rcv2 l ON l.ponum = h.ponum AND NOT l.deleted
+WHERE NOT h.deleted AND h.podate BETWEEN DATE '2019-01-01' AND DATE '2023-12-31'
+GROUP BY h.suplier"""
+
+
 def oracle_queries() -> dict[str, str]:
     """Job name -> DuckDB SQL of its result."""
     return {
@@ -680,4 +734,11 @@ def oracle_queries() -> dict[str, str]:
         "export_movement_sheet": EXPORT_MOVEMENT_SHEET_SQL,
         "sales_lines_stream": SALES_LINES_STREAM_SQL,
         "stage_items_stream": STAGE_ITEMS_STREAM_SQL,
+        "load_receipts": LOAD_RECEIPTS_SQL,
+        "load_returns": LOAD_RETURNS_SQL,
+        "reset_stock_documents": RESET_STOCK_DOCUMENTS_SQL,
+        "stage_extracts": STAGE_EXTRACTS_SQL,
+        "load_catalogue": LOAD_CATALOGUE_SQL,
+        "full_sync": FULL_SYNC_SQL,
+        "saved_query_run": SAVED_QUERY_RUN_SQL,
     }
