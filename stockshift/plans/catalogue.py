@@ -158,15 +158,15 @@ def load_catalogue_into(views: RunViews, store: TableStore) -> DataFrame:
     from stockshift.operators.merge import conform
 
     tables = catalogue_tables(views)
+    counts = []
     for name, new in tables.items():
         schema = _schema(CATALOGUE_SCHEMAS[name])
         old = store.read(name, schema)
         merged = _merge_catalogue_table(name, old, conform(new, schema) if name != "product_template" else new)
-        store.write(name, conform(merged, schema))
+        counts.append((name, store.write_counted(name, conform(merged, schema))))
     store.write("category_rejects", cat.category_rejects(views.x.live("inv")))
     store.write("rollup_rejects", cat.rollup_rejects(views.groups))
     store.write("variant_rejects", cat.variant_rejects(views.members))
-    counts = [(name, store.read(name).count()) for name in tables]
     return views.spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
