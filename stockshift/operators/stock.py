@@ -212,6 +212,17 @@ def return_rejects(headers: DataFrame, lines: DataFrame, receipt_ids: DataFrame)
     return heads.join(r, heads["id"] == r["_r_id"], "left_semi").select(*RETURN_DOC_KEYS, "lines")
 
 
+def return_reject_lines(headers: DataFrame, lines: DataFrame, receipt_ids: DataFrame) -> DataFrame:
+    """The lines of return documents whose picking id collides with a receipt picking id."""
+    r = receipt_ids.select(F.col("id").alias("_r_id")).distinct()
+    colliding = headers.join(r, headers["id"] == r["_r_id"], "left_semi")
+    pairs = _return_pairs(colliding, lines).filter(F.col("_l_record").isNotNull())
+    return pairs.select(
+        "id", "name", "location_id", "date", F.col("record").alias("header_record"),
+        F.col("_l_record").alias("line_record"), F.col("_l_invcode").alias("invcode"), F.col("_l_qty").alias("qty"),
+        F.lit("picking id taken by a receipt").alias("reason"))
+
+
 def return_winners(headers: DataFrame, receipt_ids: DataFrame, cfg: SiteConfig = DEFAULT_CONFIG) -> DataFrame:
     """The kept return document per picking id (store filter, no receipt collision)."""
     heads = return_document_heads(headers).filter(F.col("location_id") < cfg.return_location_limit)

@@ -140,6 +140,7 @@ def load_returns_into(views: RunViews, store: TableStore) -> DataFrame:
     views.pin_catalogue().pin("receipt_pickings")
     written_p, written_m = _replace_documents(store, "RET", views.return_pickings, views.return_moves)
     store.write("return_rejects", views.return_rejects)
+    store.write("return_reject_lines", views.return_reject_lines)
     store.write("return_line_rejects", views.return_line_rejects)
     mine = written_p.filter(F.col("name").startswith("RET"))
     return _stats(mine, written_m, "product_uom_qty", ["id", "name", "location_dest_id", "scheduled_date"])
@@ -156,6 +157,7 @@ def reset_stock_documents_into(views: RunViews, store: TableStore) -> DataFrame:
     store.write("stock_move", views.moves)
     store.write("receipt_line_rejects", views.receipt_line_rejects)
     store.write("return_rejects", views.return_rejects)
+    store.write("return_reject_lines", views.return_reject_lines)
     store.write("return_line_rejects", views.return_line_rejects)
     p, m = store.read("stock_picking"), store.read("stock_move")
     is_ret = F.col("name").startswith("RET")

@@ -147,6 +147,10 @@ class RunViews:
     def return_rejects(self) -> DataFrame:
         return stk.return_rejects(self.return_headers, self.return_lines, self.receipt_pickings.select("id"))
 
+    @cached_property
+    def return_reject_lines(self) -> DataFrame:
+        return stk.return_reject_lines(self.return_headers, self.return_lines, self.receipt_pickings.select("id"))
+
     @cached_property
     def _return_split(self):
         return stk.return_move_candidates(self.return_headers, self.return_lines, self.return_winners,

@@ -102,3 +102,11 @@ def test_document_options(spark, sf001):
     good, _ = classify_receipt_lines(v.receipt_lines, v.receipt_headers, v.variants.select("id"))
     m = receipt_moves(good, v.receipt_pickings, v.cfg, uom_qty_from_line=True)
     assert m.filter(F.col("product_uom_qty") != F.col("product_qty")).count() == 0
+
+
+def test_colliding_returns_keep_their_lines_in_rejects(spark, odd):
+    v = RunViews(spark, odd)
+    counts = v.return_rejects.agg(F.sum("lines")).first()[0] or 0
+    assert v.return_reject_lines.count() == counts
+    kept = v.return_pickings.select("id")
+    assert v.return_reject_lines.join(kept, "id", "left_semi").count() == 0
