@@ -22,3 +22,8 @@ def base64_plain(c) -> Column:
     """Standard base64 with padding and without the MIME line breaks."""
     c = F.col(c) if isinstance(c, str) else c
     return F.regexp_replace(F.base64(c), "[\r\n]", "")
+
+
+def ntz_literal(value) -> Column:
+    """A wall-clock TIMESTAMP_NTZ literal, independent of any time zone setting."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")

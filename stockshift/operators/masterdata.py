@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockshift.config import DEFAULT_CONFIG, SiteConfig
+from stockshift.functions.dates import ntz_literal
 from stockshift.functions.text import trimmed_code_to_long
 from stockshift.operators.merge import delete_where, insert_ignore, split_rejects, upsert, winner_per_key
 
@@ -31,7 +32,7 @@ def import_suppliers(sup_live: DataFrame, partners: DataFrame, cfg: SiteConfig =
     ).withColumns({
         "display_name": F.col("name"),
         "company_id": _lit_long(cfg.company_id),
-        "create_date": F.lit(cfg.run_ts).cast("timestamp_ntz"),
+        "create_date": ntz_literal(cfg.run_ts),
         "supplier": F.lit(None).cast("boolean"),
         "active": F.lit(None).cast("boolean"),
         "write_uid": F.lit(None).cast("bigint"),

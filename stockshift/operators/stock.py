@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockshift.config import DEFAULT_CONFIG, SiteConfig
-from stockshift.functions.dates import at_midnight
+from stockshift.functions.dates import at_midnight, ntz_literal
 from stockshift.functions.nested import sorted_collect
 from stockshift.functions.text import code_to_long, spread_null_key, trimmed_code_to_long
 from stockshift.operators.keys import consecutive_ids
@@ -85,7 +85,7 @@ def receipt_pickings(headers: DataFrame, cfg: SiteConfig = DEFAULT_CONFIG) -> Da
     """One incoming picking per receipt id; the document whose first header comes first wins."""
     heads = receipt_document_heads(headers)
     w = winner_per_key(heads, ["id"], ["first_record"], payload=["name", "partner_id", "scheduled_date"])
-    run_ts = F.lit(cfg.run_ts).cast("timestamp_ntz")
+    run_ts = ntz_literal(cfg.run_ts)
     return w.select(
         "id", "name", "partner_id",
         at_midnight("scheduled_date").alias("scheduled_date"),
@@ -136,7 +136,7 @@ def receipt_moves(good_lines: DataFrame, pickings: DataFrame, cfg: SiteConfig =
     uom_qty = F.col("qty") if uom_qty_from_line else F.lit(cfg.receipt_uom_qty)
     p = pickings.select(F.col("id").alias("picking_id"), F.col("name").alias("_p_name"))
     l = good_lines.withColumn("picking_id", trimmed_code_to_long("ponum"))
-    run_ts = F.lit(cfg.run_ts).cast("timestamp_ntz")
+    run_ts = ntz_literal(cfg.run_ts)
     return l.join(p, "picking_id").select(
         F.col("nomor").alias("id"),
         F.col("_p_name").alias("name"),
