@@ -7,9 +7,10 @@ from stockshift.functions.text import (
     strip_white,
     literal_remove,
     first_match,
+    spread_null_key,
 )
-from stockshift.functions.nested import sort_key, sorted_collect, collect_ordered_values
-from stockshift.functions.dates import at_midnight, day_month, base64_plain
+from stockshift.functions.nested import sort_key, sorted_collect
+from stockshift.functions.dates import at_midnight, day_month, base64_plain, ntz_literal
 
 __all__ = [
     "ascii_digits",
@@ -20,8 +21,9 @@ __all__ = [
     "first_match",
     "sort_key",
     "sorted_collect",
-    "collect_ordered_values",
     "at_midnight",
     "day_month",
     "base64_plain",
+    "ntz_literal",
+    "spread_null_key",
 ]

@@ -33,8 +33,3 @@ def sorted_collect(order_cols: Sequence, value: Column, nulls_last: bool = True)
     """Aggregate: array of ``value`` ordered by ``order_cols``, NULL values kept."""
     keyed = F.struct(F.struct(*sort_key(order_cols, nulls_last)).alias("k"), value.alias("v"))
     return F.transform(F.array_sort(F.collect_list(keyed)), lambda x: x["v"])
-
-
-def collect_ordered_values(order_cols: Sequence, value: Column) -> Column:
-    """Same as :func:`sorted_collect`; name kept for readability at call sites."""
-    return sorted_collect(order_cols, value)

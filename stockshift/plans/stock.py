@@ -130,6 +130,7 @@ def load_receipts_into(views: RunViews, store: TableStore) -> DataFrame:
     views.pin_catalogue()
     written_p, written_m = _replace_documents(store, cfg.receipt_prefix, views.receipt_pickings, views.receipt_moves)
     store.write("receipt_line_rejects", views.receipt_line_rejects)
+    store.write("receipt_header_rejects", views.receipt_header_rejects)
     store.write("picking_sequence", next_id(written_p.select("id"), cfg.next_id_gap))
     mine = written_p.filter(F.col("name").startswith(cfg.receipt_prefix))
     return _stats(mine, written_m, "product_qty", ["id", "name", "partner_id", "scheduled_date"])
@@ -156,6 +157,7 @@ def reset_stock_documents_into(views: RunViews, store: TableStore) -> DataFrame:
     store.write("stock_picking", views.pickings)
     store.write("stock_move", views.moves)
     store.write("receipt_line_rejects", views.receipt_line_rejects)
+    store.write("receipt_header_rejects", views.receipt_header_rejects)
     store.write("return_rejects", views.return_rejects)
     store.write("return_reject_lines", views.return_reject_lines)
     store.write("return_line_rejects", views.return_line_rejects)

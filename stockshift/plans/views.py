@@ -102,6 +102,10 @@ class RunViews:
     def receipt_headers(self) -> DataFrame:
         return stk.valid_receipt_headers(self.x.live("rcv1"), self.cfg)
 
+    @cached_property
+    def receipt_header_rejects(self) -> DataFrame:
+        return stk.receipt_header_rejects(self.x.live("rcv1"), self.cfg)
+
     @cached_property
     def receipt_documents(self) -> DataFrame:
         return stk.receipt_documents(self.receipt_headers, self.receipt_lines, self.cfg)

@@ -110,3 +110,9 @@ def test_colliding_returns_keep_their_lines_in_rejects(spark, odd):
     assert v.return_reject_lines.count() == counts
     kept = v.return_pickings.select("id")
     assert v.return_reject_lines.join(kept, "id", "left_semi").count() == 0
+
+
+def test_receipt_headers_are_documents_or_rejects(spark, odd):
+    v = RunViews(spark, odd)
+    assert v.receipt_headers.count() + v.receipt_header_rejects.count() == v.x.live("rcv1").count()
+    assert v.receipt_header_rejects.filter(F.col("ponum").rlike("^ *[0-9]+ *$")).count() == 0
