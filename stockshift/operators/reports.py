@@ -202,3 +202,21 @@ def supplier_receipts(headers: DataFrame, lines: DataFrame) -> DataFrame:
         F.sum("_qty").cast("decimal(28,2)").alias("ordered"),
         F.sum("_qrcv").cast("decimal(28,2)").alias("received"),
     )
+
+
+def returns_per_store(headers: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per store code on return headers: distinct returns, their lines and returned quantity.
+
+    ``headers`` are live retst1 rows and ``lines`` live retst2 rows.  Lines
+    are summed per return number before the join, and header copies collapse
+    to distinct (store, return number) pairs, so nothing is counted twice.
+    """
+    h = headers.select("store", "rtnum").filter(F.col("rtnum").isNotNull()).distinct()
+    per_return = lines.groupBy(F.col("rtnum").alias("_l_rtnum")).agg(
+        F.count(F.lit(1)).alias("_lines"), F.sum("qty").alias("_qty"))
+    j = h.join(per_return, h["rtnum"] == per_return["_l_rtnum"], "left")
+    return j.groupBy("store").agg(
+        F.count(F.lit(1)).alias("returns"),
+        F.coalesce(F.sum("_lines"), F.lit(0)).cast("bigint").alias("lines"),
+        F.sum("_qty").cast("decimal(28,2)").alias("qty"),
+    )

@@ -668,6 +668,14 @@ WHERE NOT h.deleted AND h.podate BETWEEN DATE '2019-01-01' AND DATE '2023-12-31'
 GROUP BY h.suplier"""
 
 
+
+RETURNS_PER_STORE_SQL = """
+WITH h AS (SELECT DISTINCT store, rtnum FROM retst1 WHERE NOT deleted AND rtnum IS NOT NULL),
+p AS (SELECT rtnum, count(*) AS n, sum(qty) AS q FROM retst2 WHERE NOT deleted GROUP BY rtnum)
+SELECT h.store, count(*) AS returns, CAST(coalesce(sum(p.n), 0) AS BIGINT) AS lines, CAST(sum(p.q) AS DECIMAL(28,2)) AS qty
+FROM h LEFT JOIN p ON p.rtnum = h.rtnum GROUP BY h.store"""
+
+
 def oracle_queries() -> dict[str, str]:
     """Job name -> DuckDB SQL of its result."""
     return {
@@ -741,4 +749,5 @@ def oracle_queries() -> dict[str, str]:
         "load_catalogue": LOAD_CATALOGUE_SQL,
         "full_sync": FULL_SYNC_SQL,
         "saved_query_run": SAVED_QUERY_RUN_SQL,
+        "returns_per_store": RETURNS_PER_STORE_SQL,
     }

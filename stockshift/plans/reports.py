@@ -92,3 +92,9 @@ def supplier_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Goods receipts per supplier code with line counts and quantities."""
     v = _v(spark, data_dir)
     return rep.supplier_receipts(v.x.live("rcv1"), v.x.live("rcv2"))
+
+
+def returns_per_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store returns per store code with line counts and returned quantity."""
+    v = _v(spark, data_dir)
+    return rep.returns_per_store(v.x.live("retst1"), v.x.live("retst2"))
