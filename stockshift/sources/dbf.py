@@ -144,7 +144,9 @@ class DbfReader(DataSourceReader):
         return parts or [_Range(None, 0, 0, 0, 0, 0, [])]
 
     def read(self, part):
+        import numpy as np
         import pyarrow as pa
+        from pyspark.sql.pandas.types import to_arrow_schema
 
         if part.path is None or part.count == 0:
             return
@@ -153,16 +155,16 @@ class DbfReader(DataSourceReader):
             f.seek(part.hlen + part.first * part.rlen)
             buf = f.read(part.count * part.rlen)
         n = len(buf) // part.rlen
-        rows = [buf[i * part.rlen : (i + 1) * part.rlen] for i in range(n)]
+        grid = np.frombuffer(buf, dtype=np.uint8, count=n * part.rlen).reshape(n, part.rlen)
         cols, pos = {}, 1
         for field, (name, ftype, flen, fdec) in zip(self.schema.fields, part.fields):
+            # One fixed-width byte string per record for this field, cut without a Python loop.
+            raw = np.ascontiguousarray(grid[:, pos : pos + flen]).view(f"S{flen}").ravel()
             dtype = field.dataType
-            cols[name] = [_decode(r[pos : pos + flen], ftype, fdec, self.encoding, dtype) for r in rows]
+            cols[name] = [_decode(v, ftype, fdec, self.encoding, dtype) for v in raw.tolist()]
             pos += flen
-        cols["deleted"] = [r[:1] == b"*" for r in rows]
-        cols["record"] = [part.offset + part.first + i + 1 for i in range(n)]
-        from pyspark.sql.pandas.types import to_arrow_schema
-
+        cols["deleted"] = (grid[:, 0] == ord("*")).tolist()
+        cols["record"] = list(range(part.offset + part.first + 1, part.offset + part.first + n + 1))
         yield pa.RecordBatch.from_pydict(cols, schema=to_arrow_schema(self.schema))
 
 
