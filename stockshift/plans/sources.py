@@ -58,15 +58,14 @@ def stage_extracts_into(views: RunViews, store: TableStore, load_list=None) -> D
     present = [t for t in listed if views.x.exists(t)]
     parts = [views.x.live(t) for t in present]
     offsets = sequence_offsets([p.select("record") for p in parts]).checkpoint(eager=True)
-    stats = None
+    stats = []
     for i, t in enumerate(present):
         rows = _staged(views, t, with_sequence(parts[i], i, offsets)).drop("deleted")
-        written = store.write(f"staged_{t}", rows)
-        s = written.agg(
-            F.lit(t).alias("table_name"), F.count(F.lit(1)).alias("row_count"),
-            F.min("nomor").alias("first_nomor"), F.max("nomor").alias("last_nomor"))
-        stats = s if stats is None else stats.unionByName(s)
-    return stats
+        m = store.write_observed(f"staged_{t}", rows, {
+            "row_count": F.count(F.lit(1)), "first_nomor": F.min("nomor"), "last_nomor": F.max("nomor")})
+        stats.append((t, int(m["row_count"]), m["first_nomor"], m["last_nomor"]))
+    return views.spark.createDataFrame(
+        stats, "table_name string, row_count bigint, first_nomor bigint, last_nomor bigint")
 
 
 def stage_extracts(spark: SparkSession, data_dir: str, cfg: SiteConfig = DEFAULT_CONFIG) -> DataFrame:

@@ -81,14 +81,19 @@ class TableStore:
         df.write.mode("errorifexists").parquet(path)
         return self.spark.read.parquet(path)
 
+    def write_observed(self, name: str, df: DataFrame, metrics: dict) -> dict:
+        """Write ``df`` as the next version; aggregate ``metrics`` (name -> Column) during the write."""
+        from pyspark.sql import Observation
+
+        obs = Observation(f"metrics_{name}")
+        self.write(name, df.observe(obs, *[c.alias(k) for k, c in metrics.items()]))
+        return dict(obs.get)
+
     def write_counted(self, name: str, df: DataFrame) -> int:
         """Write ``df`` as the next version and return its row count, measured during the write."""
-        from pyspark.sql import Observation
         from pyspark.sql import functions as F
 
-        obs = Observation(f"rows_{name}")
-        self.write(name, df.observe(obs, F.count(F.lit(1)).alias("rows")))
-        return int(obs.get["rows"])
+        return int(self.write_observed(name, df, {"rows": F.count(F.lit(1))})["rows"])
 
     def count(self, name: str) -> int:
         return self.read(name).count() if self.exists(name) else 0
