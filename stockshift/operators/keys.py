@@ -19,6 +19,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stockshift.sources.tables import checkpoint_root
+
 BUCKET_RECORDS = 1 << 20
 
 
@@ -69,6 +71,7 @@ def consecutive_ids(df: DataFrame, order: Sequence, start, out_col: str = "id",
     numbering see exactly the same partitions even if executors are lost.
     """
     spark = df.sparkSession
+    checkpoint_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = _ordered(order)
     tagged = (

@@ -22,10 +22,12 @@ from stockshift.operators.keys import sequence_offsets, with_sequence
 from stockshift.operators.merge import conform
 from stockshift.operators.reports import MOVE_SCHEMA, PICKING_SCHEMA
 from stockshift.sources.extracts import Extracts
+from stockshift.sources.tables import checkpoint_root
 
 
 class RunViews:
     def __init__(self, spark: SparkSession, data_dir: str, cfg: SiteConfig = DEFAULT_CONFIG, fmt: str = "parquet"):
+        checkpoint_root(spark)
         self.spark = spark
         self.cfg = cfg
         self.x = Extracts(spark, data_dir, fmt)

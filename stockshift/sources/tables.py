@@ -10,6 +10,7 @@ a stop starts from the last complete state.  Nothing here deletes files.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,12 +29,19 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names in ``spark.checkpoint.dir``."""
-    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    """The shared folder for checkpoints and run tables, set as the session's checkpoint folder.
+
+    It is the one that ``spark.checkpoint.dir`` names.  Only a session that runs in one
+    process may go without: it gets a new temporary folder.
+    """
+    context = spark.sparkContext
+    root = context.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; set it to a folder every executor can reach"
-        )
+        root = spark.conf.get("spark.checkpoint.dir", None)
+        if not root and not (context.master == "local" or context.master.startswith("local[")):
+            raise RuntimeError("spark.checkpoint.dir is not set; set it to a folder every executor can reach")
+        root = root or tempfile.mkdtemp(prefix="stockshift-")
+        context.setCheckpointDir(root)
     return root.rstrip("/")
 
 
