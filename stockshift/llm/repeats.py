@@ -10,9 +10,10 @@ megabytes, and three steps run over them:
 3. Location.  Each bucket compiles an automaton of the recurring passages that occur
    in it.  It streams its documents through it and marks the words of every occurrence.
 
-In an automaton a passage is five characters, one for each fifth of its words.  A
-document is read once for each offset of these fifths.  The characters of a passage hold
-over 100 bits of hash, so different passages are not confused.
+A passage is five codes, one for each fifth of its words, and an automaton reads a
+document once for each offset of these fifths.  The codes hold 105 bits of hash when
+passages are counted and 70 when they are located within a bucket, so different passages
+are not confused.
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ from stockshift.llm.hashing import gram_hashes, sliding, span_hashes
 
 TILES = 5
 _BUCKET_BYTES = 4 << 20
-_CHARACTERS = 0x10FFFF
+_CODES = (1 << 21) - 1
 
 
 class _Bucket:
@@ -60,8 +61,8 @@ class _Bucket:
         around = np.concatenate([np.zeros(width - 1, np.uint64), lowest, np.zeros(width - 1, np.uint64)])
         return lowest, self.tiles[(sliding(np.maximum, around, width) == self.tiles) & self.inside]
 
-    def characters(self) -> np.ndarray:
-        return np.where(self.inside, self.tiles % np.uint64(_CHARACTERS) + np.uint64(1), np.uint64(0)).astype(np.uint64)
+    def codes(self) -> np.ndarray:
+        return np.where(self.inside, self.tiles % np.uint64(_CODES) + np.uint64(1), np.uint64(0)).astype(np.uint64)
 
 
 def _counted(low: np.ndarray, high: np.ndarray, often: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -116,22 +117,24 @@ def _u8(blobs: pd.Series) -> np.ndarray:
     return np.frombuffer(b"".join(blobs), "<u8")
 
 
+def _letters(codes: np.ndarray) -> str:
+    """Two letters for each code, from an alphabet of 128, since automata search a node's letters one by one."""
+    return np.stack([codes & np.uint64(127), codes >> np.uint64(7) & np.uint64(127)], axis=-1).astype(np.uint8).tobytes().decode("ascii")
+
+
 def _occurrences(bucket: _Bucket, low: np.ndarray, high: np.ndarray) -> np.ndarray:
     """First words of all windows that are one of the packed passages."""
-    codes = np.stack([low & np.uint64(0x1FFFFF), low >> np.uint64(21) & np.uint64(0x1FFFFF), low >> np.uint64(42),
-                      high & np.uint64(0x1FFFFF), high >> np.uint64(21)], axis=1).astype("<u4")
-    text = codes.tobytes().decode("utf-32-le", "surrogatepass")
+    text = _letters(np.stack([low, low >> np.uint64(21), low >> np.uint64(42), high, high >> np.uint64(21)], axis=1))
     automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
-    for i in range(0, len(text), TILES):
-        automaton.add_word(text[i : i + TILES])
+    for i in range(0, len(text), 2 * TILES):
+        automaton.add_word(text[i : i + 2 * TILES])
     if not len(automaton):
         return np.empty(0, np.int64)
     automaton.make_automaton()
-    characters, found = bucket.characters().astype("<u4"), []
+    codes, found = bucket.codes(), []
     for offset in range(bucket.tile):
-        stream = characters[offset :: bucket.tile].tobytes().decode("utf-32-le", "surrogatepass")
-        ends = np.fromiter((end for end, _ in automaton.iter(stream)), np.int64)
-        found.append(offset + bucket.tile * (ends - TILES + 1))
+        ends = np.fromiter((end for end, _ in automaton.iter(_letters(codes[offset :: bucket.tile])) if end % 2), np.int64)
+        found.append(offset + bucket.tile * (ends // 2 - TILES + 1))
     starts = np.concatenate(found)
     return starts[bucket.room[starts] >= bucket.window]
 
@@ -162,7 +165,7 @@ def remove_repeats(docs: DataFrame, window: int = 35) -> DataFrame:
         bucket, wanted = _Bucket(rows["text"], window), np.sort(_u8(values["low"]))
         lowest = bucket.anchors()[0]
         near = np.minimum(np.searchsorted(wanted, lowest), len(wanted) - 1)
-        at, tile, codes = np.flatnonzero((wanted[near] == lowest) & (lowest > 0)), bucket.tile, bucket.characters()
+        at, tile, codes = np.flatnonzero((wanted[near] == lowest) & (lowest > 0)), bucket.tile, bucket.codes()
         c = [codes[at + i * tile] for i in range(TILES)]
         return _dealt(int(rows["bucket"].iloc[0]), c[0] | c[1] << np.uint64(21) | c[2] << np.uint64(42), c[3] | c[4] << np.uint64(21), buckets)
 
