@@ -8,6 +8,7 @@ from functools import lru_cache
 
 _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _WORD = re.compile(rf"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
+_PLAIN = re.compile(r"( ?)([A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\u012f\u0131-\u024f]+)([,.]?)")
 _CACHED_WORDS = 1_000_000
 
 
@@ -16,34 +17,61 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+class _Letters(dict):
+    """The form in which the tokenizer's model sees each letter."""
+
+    def __init__(self, shown):
+        self._shown = shown
+
+    def __missing__(self, letter: int) -> str:
+        self[letter] = shown = self._shown(chr(letter))
+        return shown
+
+
+class _Words(dict):
+    """Ids of words with the white space before them, found when first asked for."""
+
+    def __init__(self, tokenizer):
+        shown = lambda text: "".join(part for part, _ in tokenizer.pre_tokenizer.pre_tokenize_str(
+            tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text))
+        self._tokenizer, self._model, self._letters = tokenizer, tokenizer.model, _Letters(shown)
+        self._lead = {"": "", " ": shown(" a")[:-1]}
+        self._marks = {mark: self._whole(mark) for mark in ("", ",", ".")}
+
+    def _whole(self, piece: str) -> bytes:
+        return b"".join(i.to_bytes(4, "little") for i in self._tokenizer.encode(piece, add_special_tokens=False).ids)
+
+    def __missing__(self, piece: str) -> bytes:
+        plain = _PLAIN.fullmatch(piece)
+        if not plain:
+            coded = self._whole(piece)
+        elif plain[3]:
+            coded = self[piece[:-1]] + self._marks[plain[3]]
+        else:
+            word = self._lead[plain[1]] + plain[2].translate(self._letters)
+            coded = b"".join([token.id.to_bytes(4, "little") for token in self._model.tokenize(word)])
+        if len(self) < _CACHED_WORDS:
+            self[piece] = coded
+        return coded
+
+
 class TextEncoder:
-    """Encodes texts word by word, for tokenizers that never merge across white space.
+    """Encodes texts word by word, for byte-level tokenizers that never merge across white space.
 
-    A word goes to the tokenizer with the white space before it, and its ids are kept
-    for the next time it occurs.  The joined ids equal those of the whole text.  A full
-    cache starts over, so memory does not grow with the vocabulary of the corpus.
+    The joined ids equal those of the whole text.  Ids of a word are kept for the next
+    time it occurs, up to a fixed number of words.  Plain words go straight to the
+    tokenizer's model, anything else through the whole tokenizer.
     """
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
-        self._tokenizer, self._known = Tokenizer.from_file(path), {}
+        self._known = _Words(Tokenizer.from_file(path))
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers; none for a missing text."""
-        out, known = [], self._known
-        for text in texts:
-            pieces = _WORD.findall(text or "")
-            new = list({p for p in pieces if p not in known})
-            if new:
-                if len(known) + len(new) > _CACHED_WORDS:
-                    known.clear()
-                    new = list(set(pieces))
-                for piece, coded in zip(new, self._tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                    known[piece] = b"".join(i.to_bytes(4, "little") for i in coded.ids)
-            out.append(b"".join(map(known.__getitem__, pieces)))
-        return out
+        return [b"".join(map(self._known.__getitem__, _WORD.findall(text or ""))) for text in texts]
 
 
 @lru_cache(maxsize=2)
