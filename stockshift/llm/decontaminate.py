@@ -27,21 +27,19 @@ def words(text: Column) -> Column:
     return F.filter(F.split(F.translate(F.coalesce(text, F.lit("")), LOWER_FROM, LOWER_TO), _BETWEEN), lambda w: w != "")
 
 
-def window_fingerprints(tokens: Column, window: int, k: int) -> Column:
-    """Entry i is the smallest hash of the k-word runs in the window that starts at word i."""
-    upto = lambda n: F.when(F.size(tokens) >= n, F.sequence(F.lit(0), F.size(tokens) - n)).otherwise(F.array().cast("array<int>"))
-    hashes = F.transform(upto(k), lambda i: F.xxhash64(*[F.get(tokens, i + j) for j in range(k)]))
-    if window == k:
-        return hashes
-    return F.transform(F.arrays_zip(*[F.slice(hashes, j + 1, F.greatest(F.size(hashes) - (window - k), F.lit(0))).alias(f"h{j}")
-                                      for j in range(window - k + 1)]), lambda h: F.least(*[h[f"h{j}"] for j in range(window - k + 1)]))
+def windows(rows: DataFrame, window: int, k: int, with_words: bool) -> DataFrame:
+    """One row per window of ``tokens``: the other columns, ``at`` (first word), ``fingerprint`` and, if asked, its ``words``.
 
-
-def _windows(rows: DataFrame, tokens: str, window: int, k: int) -> DataFrame:
-    """One row per window: the other columns, ``at`` (first word), ``fingerprint`` and the ``words`` themselves."""
-    others = [c for c in rows.columns if c != tokens]
-    marks = rows.select(*others, tokens, F.posexplode(window_fingerprints(F.col(tokens), window, k)).alias("at", "fingerprint"))
-    return marks.select(*others, "at", "fingerprint", F.slice(tokens, F.col("at") + 1, window).alias("words"))
+    Words are hashed once.  The runs and their minimum are plain column expressions
+    over one row per word, which Spark compiles.
+    """
+    others = [c for c in rows.columns if c != "tokens"]
+    hashed = rows.withColumn("hashes", F.transform("tokens", lambda w: F.xxhash64(w)))
+    placed = hashed.select(*others, *["tokens"][: int(with_words)], "hashes", F.posexplode("hashes").alias("at", "own"))
+    runs = [F.xxhash64(*[F.get("hashes", F.col("at") + i + j) for j in range(k)]) for i in range(window - k + 1)]
+    fingerprint = (F.least(*runs) if len(runs) > 1 else runs[0]).alias("fingerprint")
+    text = [F.slice("tokens", F.col("at") + 1, window).alias("words")] if with_words else []
+    return placed.filter(F.col("at") <= F.size("hashes") - window).select(*others, "at", fingerprint, *text)
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10, k: int = 5) -> DataFrame:
@@ -51,33 +49,29 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10, k: in
     with fewer words than ``window`` is one shorter window; one without words has none.
     Missing texts have no words.  Rows that repeat id and text get equal results.
     """
-    tokens = docs.select("doc_id", text_key(F.col("text")).alias("text_key"), words(F.col("text")).alias("tokens"))
-    items = benchmark.select("item_id", words(F.col("text")).alias("tokens")).filter(F.size("tokens") > 0)
-    lengths = [r[0] for r in items.select(F.least(F.size("tokens"), F.lit(window))).distinct().collect()]
-    hits = []
-    for length in sorted(lengths):
-        gram = min(k, length)
-        whole = items.filter(F.size("tokens") >= window if length == window else F.size("tokens") == length)
-        wanted = saved(_windows(whole, "tokens", length, gram).select("item_id", "fingerprint", "words").distinct(), "benchmark-windows")
+    texts = docs.select("doc_id", text_key(F.col("text")).alias("text_key"), "text")
+    tokenised = lambda rows: rows.select("doc_id", "text_key", words(F.col("text")).alias("tokens"))
+    items = benchmark.select("item_id", words(F.col("text")).alias("tokens")).filter(F.size("tokens") > 0).withColumn("length", F.least(F.size("tokens"), F.lit(window)))
+    hits, owners = [], []
+    for length in sorted(r[0] for r in items.select("length").distinct().collect()):  # at most ``window`` numbers
+        run = min(k, length)
+        wanted = saved(windows(items.filter(F.col("length") == length), length, run, True).select("item_id", "fingerprint", "words").distinct(), "benchmark-windows")
+        owners.append(wanted)
         prints = wanted.select("fingerprint").distinct()
-        shared = (tokens.select("doc_id", "text_key", F.explode(F.array_distinct(window_fingerprints(F.col("tokens"), length, gram))).alias("fingerprint"))
-                  .join(prints, "fingerprint", "left_semi").select("doc_id", "text_key").distinct())
+        shared = windows(tokenised(texts), length, run, False).join(prints, "fingerprint", "left_semi").select("doc_id", "text_key").distinct()
         shared = saved(shared, "contamination-candidates")
-        near = tokens.join(shared, same_document(tokens, shared), "left_semi").dropDuplicates(["doc_id", "text_key"])
-        found = (_windows(near, "tokens", length, gram).join(wanted.select("fingerprint", "words").distinct(), ["fingerprint", "words"], "left_semi"))
-        hits.append(found.select("doc_id", "text_key", "at", "words", F.lit(length).alias("length")))
+        near = texts.join(shared, same_document(texts, shared), "left_semi").dropDuplicates(["doc_id", "text_key"])
+        found = windows(tokenised(near), length, run, True).join(wanted.select("fingerprint", "words").distinct(), ["fingerprint", "words"], "left_semi")
+        hits.append(found.select("doc_id", "text_key", "at", "words"))
+    counted = tokenised(texts).select("doc_id", "text_key", F.size("tokens").cast("long").alias("n_words"))
+    nothing = F.array().cast("array<string>")
     if not hits:
-        return tokens.select("doc_id", "text_key", F.size("tokens").cast("long").alias("n_words"), F.lit(0).cast("long").alias("n_hit"),
-                             F.array().cast("array<string>").alias("items"))
-    hit = saved(reduce(DataFrame.unionByName, hits), "contamination-hits")
-    owners = saved(reduce(DataFrame.unionByName, [_windows(items.filter(F.size("tokens") >= window if n == window else F.size("tokens") == n), "tokens", n, min(k, n))
-                                                  .select("item_id", "words") for n in sorted(lengths)]).distinct(), "benchmark-owners")
-    covered = (hit.select("doc_id", "text_key", F.explode(F.sequence("at", F.col("at") + F.col("length") - 1)).alias("word")).distinct()
-               .groupBy("doc_id", "text_key").agg(F.count("*").alias("n_hit")))
-    named = (hit.select("doc_id", "text_key", "words").distinct().join(owners, "words")
-             .groupBy("doc_id", "text_key").agg(F.array_sort(F.collect_set(F.col("item_id").cast("string"))).alias("items")))
-    marks = covered.join(named.withColumnsRenamed({"doc_id": "d", "text_key": "t"}), F.col("doc_id").eqNullSafe(F.col("d")) & (F.col("text_key") == F.col("t")), "left").drop("d", "t")
-    counted = tokens.select("doc_id", "text_key", F.size("tokens").cast("long").alias("n_words"))
+        return counted.select("*", F.lit(0).cast("long").alias("n_hit"), nothing.alias("items"))
+    hit = saved(reduce(DataFrame.union, hits), "contamination-hits")
+    covered = hit.select("doc_id", "text_key", F.explode(F.sequence("at", F.col("at") + F.size("words") - 1)).alias("word")).distinct()
+    named = hit.select("doc_id", "text_key", "words").distinct().join(reduce(DataFrame.union, owners).select("item_id", "words").distinct(), "words")
+    marks = (covered.groupBy("doc_id", "text_key").agg(F.count("*").alias("n_hit"), F.lit(None).cast("array<string>").alias("items"))
+             .union(named.groupBy("doc_id", "text_key").agg(F.lit(None).cast("long"), F.array_sort(F.collect_set(F.col("item_id").cast("string")))))
+             .groupBy("doc_id", "text_key").agg(F.max("n_hit").alias("n_hit"), F.max("items").alias("items")))
     return counted.join(marks, same_document(counted, marks), "left").select(
-        counted["doc_id"], counted["text_key"], "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
-        F.coalesce("items", F.array().cast("array<string>")).alias("items"))
+        counted["doc_id"], counted["text_key"], "n_words", F.coalesce("n_hit", F.lit(0)).alias("n_hit"), F.coalesce("items", nothing).alias("items"))
