@@ -12,7 +12,7 @@ import numpy as np
 
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
-_CHUNK = 1 << 22
+_CHUNK = 1 << 20
 
 
 @lru_cache(maxsize=2)
@@ -44,7 +44,7 @@ def span_hashes(buf: np.ndarray, starts: np.ndarray, ends: np.ndarray, *more_end
     while i < len(starts):
         j = max(i + 1, int(np.searchsorted(ends, starts[i] + _CHUNK, "right")))
         lo, hi = int(starts[i]), int(ends[j - 1])
-        up, down = _powers(1 << max(22, (hi - lo + 1).bit_length()))
+        up, down = _powers(1 << max(20, (hi - lo + 1).bit_length()))
         sums = np.zeros(hi - lo + 1, np.uint64)
         np.cumsum((buf[lo:hi] + np.uint64(1)) * up[: hi - lo], out=sums[1:])
         at = starts[i:j] - lo

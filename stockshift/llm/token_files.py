@@ -29,7 +29,7 @@ from stockshift.llm.tables import saved
 from stockshift.llm.tokens import encoder
 from stockshift.sources.tables import checkpoint_root
 
-BLOCK_IDS = 1 << 20
+BLOCK_IDS = 1 << 18
 BLOCKS_PER_FILE = 63
 _HEADER = struct.Struct("<QQQ")
 

@@ -9,7 +9,7 @@ from functools import lru_cache
 _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _WORD = re.compile(rf"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
 _PLAIN = re.compile(r"( ?)([A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\u012f\u0131-\u024f]+)([,.]?)")
-_CACHED_WORDS = 1_500_000
+_CACHED_WORDS = 900_000
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:

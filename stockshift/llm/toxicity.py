@@ -24,7 +24,7 @@ from stockshift.llm.hashing import span_hashes
 _BITS = 21
 _PREFIXES = (3, 4, 5, 6)
 _BLOCK = 64
-_BYTES_AT_ONCE = 1 << 22
+_BYTES_AT_ONCE = 1 << 20
 
 
 class ChainModel(NamedTuple):
@@ -168,7 +168,7 @@ def fit_chain_model(texts: list[str], toxic: list[int], rounds: int = 25) -> Cha
     return ChainModel(weights.astype(np.float32), float(bias), change)
 
 
-def fit_from_labels(docs: DataFrame, labels: DataFrame, max_texts: int = 1000, max_characters: int = 12000) -> ChainModel:
+def fit_from_labels(docs: DataFrame, labels: DataFrame, max_texts: int = 700, max_characters: int = 8000) -> ChainModel:
     """Fit on a bounded sample of labelled documents.
 
     ``labels`` has doc_id and toxic (0 or 1).  The sample holds at most ``max_texts``
