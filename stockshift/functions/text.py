@@ -12,7 +12,7 @@ def _col(c) -> Column:
 
 def ascii_digits(c) -> Column:
     """True when the text is one or more ASCII digits (NULL stays NULL)."""
-    return _col(c).rlike("^[0-9]+$")
+    return _col(c).rlike(r"^[0-9]+\z")
 
 
 def code_to_long(c) -> Column:

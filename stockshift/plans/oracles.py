@@ -663,8 +663,8 @@ UNION ALL SELECT 'stock_quant', {_count(STOCK_QUANTS_SQL)}"""
 
 SAVED_QUERY_RUN_SQL = """
 SELECT h.suplier AS supplier_code, count(DISTINCT h.ponum) AS receipts, count(l.ponum) AS lines, sum(l.qrcv) AS received
-FROM rcv1 h LEFT JOIN rcv2 l ON l.ponum = h.ponum AND NOT l.deleted
-WHERE NOT h.deleted AND h.podate BETWEEN DATE '2019-01-01' AND DATE '2023-12-31'
+FROM (SELECT DISTINCT suplier, ponum FROM rcv1 WHERE NOT deleted) h
+LEFT JOIN rcv2 l ON l.ponum = h.ponum AND NOT l.deleted
 GROUP BY h.suplier"""
 
 

@@ -107,10 +107,8 @@ def run_saved_query(spark: SparkSession, data_dir: str, text: str, args: dict |
 
 def saved_query_run(spark: SparkSession, data_dir: str, name: str = "receipts_per_supplier",
                     args: dict | None = None) -> DataFrame:
-    import datetime as dt
-
-    args = args or {"date_from": dt.date(2019, 1, 1), "date_to": dt.date(2023, 12, 31)}
-    return run_saved_query(spark, data_dir, saved_query(name), args)
+    """Run a saved query; without ``args`` it covers all dates."""
+    return run_saved_query(spark, data_dir, saved_query(name), args or {"date_from": None, "date_to": None})
 
 
 def _movement_schema():

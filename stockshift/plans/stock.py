@@ -109,17 +109,39 @@ def _stats(pickings: DataFrame, moves: DataFrame, qty_col: str, cols: list[str])
 
 
 def _replace_documents(store: TableStore, prefix: str, pickings: DataFrame, moves: DataFrame):
+    """Replace the pickings of one kind and their moves; ids stay unique across kinds.
+
+    Where a receipt and a return would share an id, the receipt keeps it.  The return
+    and its moves go to ``displaced_returns`` and ``displaced_return_moves``.
+    """
     old_p = store.read("stock_picking", PICKINGS)
     old_m = store.read("stock_move", MOVES)
     is_kind = F.col("name").startswith(prefix)
-    removed = old_p.filter(is_kind).select("id")
-    new_p = delete_where(old_p, is_kind).unionByName(conform(pickings, PICKINGS))
-    new_m = replace_children(old_m, conform(moves, MOVES), removed, "picking_id")
-    written_p = store.write("stock_picking", conform(new_p, PICKINGS))
-    written_m = store.write("stock_move", conform(new_m, MOVES))
+    new, new_moves = conform(pickings, PICKINGS), conform(moves, MOVES)
+    removed, others = old_p.filter(is_kind).select("id"), delete_where(old_p, is_kind)
+    if prefix == "RET":
+        displaced = new.join(others.select("id"), "id", "left_semi")
+        displaced_moves = new_moves.join(displaced.select(F.col("id").alias("picking_id")), "picking_id", "left_semi")
+        new = new.join(others.select("id"), "id", "left_anti")
+        new_moves = new_moves.join(displaced.select(F.col("id").alias("picking_id")), "picking_id", "left_anti")
+    else:
+        displaced = others.filter(F.col("name").startswith("RET")).join(new.select("id"), "id", "left_semi")
+        displaced_moves = old_m.join(displaced.select(F.col("id").alias("picking_id")), "picking_id", "left_semi")
+        others = others.join(displaced.select("id"), "id", "left_anti")
+        removed = removed.union(displaced.select("id"))
+    store.write("displaced_returns", conform(displaced, PICKINGS))
+    store.write("displaced_return_moves", conform(displaced_moves, MOVES))
+    written_p = store.write("stock_picking", conform(others.unionByName(conform(new, PICKINGS)), PICKINGS))
+    written_m = store.write("stock_move", conform(replace_children(old_m, conform(new_moves, MOVES), removed, "picking_id"), MOVES))
     return written_p, written_m
 
 
+def _write_next_picking_id(views: RunViews, store: TableStore) -> None:
+    """The next free id is above every stored picking and every picking that the extracts still hold."""
+    ids = store.read("stock_picking", PICKINGS).select("id").union(views.pickings.select("id"))
+    store.write("picking_sequence", next_id(ids, views.cfg.next_id_gap))
+
+
 def load_receipts_into(views: RunViews, store: TableStore) -> DataFrame:
     """Replace the receipt pickings and their moves in ``store``; returns stay.
 
@@ -131,7 +153,7 @@ def load_receipts_into(views: RunViews, store: TableStore) -> DataFrame:
     written_p, written_m = _replace_documents(store, cfg.receipt_prefix, views.receipt_pickings, views.receipt_moves)
     store.write("receipt_line_rejects", views.receipt_line_rejects)
     store.write("receipt_header_rejects", views.receipt_header_rejects)
-    store.write("picking_sequence", next_id(written_p.select("id"), cfg.next_id_gap))
+    _write_next_picking_id(views, store)
     mine = written_p.filter(F.col("name").startswith(cfg.receipt_prefix))
     return _stats(mine, written_m, "product_qty", ["id", "name", "partner_id", "scheduled_date"])
 
@@ -143,6 +165,7 @@ def load_returns_into(views: RunViews, store: TableStore) -> DataFrame:
     store.write("return_rejects", views.return_rejects)
     store.write("return_reject_lines", views.return_reject_lines)
     store.write("return_line_rejects", views.return_line_rejects)
+    _write_next_picking_id(views, store)
     mine = written_p.filter(F.col("name").startswith("RET"))
     return _stats(mine, written_m, "product_uom_qty", ["id", "name", "location_dest_id", "scheduled_date"])
 
@@ -161,6 +184,7 @@ def reset_stock_documents_into(views: RunViews, store: TableStore) -> DataFrame:
     store.write("return_rejects", views.return_rejects)
     store.write("return_reject_lines", views.return_reject_lines)
     store.write("return_line_rejects", views.return_line_rejects)
+    _write_next_picking_id(views, store)
     p, m = store.read("stock_picking"), store.read("stock_move")
     is_ret = F.col("name").startswith("RET")
     counts = {
@@ -180,15 +204,18 @@ def full_sync_into(views: RunViews, store: TableStore) -> DataFrame:
     partners = store.read("res_partner") if store.exists("res_partner") else views.x.table("res_partner")
     store.write("res_partner", rec.placeholder_partners(views.received_headers, partners, cfg))
     old_p = store.read("stock_picking", PICKINGS)
-    matched = views.matched_pickings
+    # New names go on above the highest stored id; stored pickings keep theirs.
+    taken = old_p.agg(F.max("id")).first()[0] or 0
+    matched = views.matched_pickings.withColumn("id", F.col("id") + F.lit(max(0, taken + 1 - cfg.matched_picking_base)))
     found = upsert(conform(old_p, PICKINGS), conform(matched, PICKINGS).withColumn("_pp", F.col("partner_id")),
                    ["name"], ["id"], {"partner_id": "_pp"}, updates_to_new=False).drop("_pp")
     pickings = store.write("stock_picking", conform(found, PICKINGS))
     by_name = pickings.select("id", "name")
-    moves, rejects = rec.received_moves(views.received_headers, views.x.live("rcv2"), by_name, variant_ids,
-                                        cfg.received_move_base, cfg)
     matched_ids = by_name.join(matched.select("name"), "name", "left_semi").select("id")
     old_m = store.read("stock_move", MOVES)
+    kept = old_m.join(matched_ids.withColumnRenamed("id", "picking_id"), "picking_id", "left_anti").agg(F.max("id")).first()[0] or 0
+    moves, rejects = rec.received_moves(views.received_headers, views.x.live("rcv2"), by_name, variant_ids,
+                                        max(cfg.received_move_base, kept + 1), cfg)
     store.write("stock_move", conform(replace_children(old_m, conform(moves, MOVES), matched_ids, "picking_id"), MOVES))
     store.write("received_line_rejects", rejects)
     store.write("stock_quant", conform(rec.stock_quants(views.received_headers, views.x.live("rcv2"), variant_ids, cfg), QUANTS))

@@ -114,7 +114,7 @@ def _decode(raw: bytes, ftype: str, fdec: int, encoding: str, dtype):
         text = text.rstrip(" \x00")
         return text if text.strip(" ") != "" else None
     s = text.strip(" \x00")
-    if s == "" or set(s) <= {"*", "?"}:
+    if s == "" or set(s) <= {"*", "?"} or (ftype == "D" and not s.strip("0")):
         return None
     if ftype == "D":
         return _dt.date(int(s[:4]), int(s[4:6]), int(s[6:8]))
@@ -156,12 +156,16 @@ class DbfReader(DataSourceReader):
             buf = f.read(part.count * part.rlen)
         n = len(buf) // part.rlen
         grid = np.frombuffer(buf, dtype=np.uint8, count=n * part.rlen).reshape(n, part.rlen)
-        cols, pos = {}, 1
-        for field, (name, ftype, flen, fdec) in zip(self.schema.fields, part.fields):
+        # Files of one folder may order their fields differently; a field that a file lacks is NULL.
+        types = {field.name: field.dataType for field in self.schema.fields}
+        cols, pos = {name: [None] * n for name in types}, 1
+        for name, ftype, flen, fdec in part.fields:
+            if name not in types:
+                pos += flen
+                continue
             # One fixed-width byte string per record for this field, cut without a Python loop.
             raw = np.ascontiguousarray(grid[:, pos : pos + flen]).view(f"S{flen}").ravel()
-            dtype = field.dataType
-            cols[name] = [_decode(v, ftype, fdec, self.encoding, dtype) for v in raw.tolist()]
+            cols[name] = [_decode(v, ftype, fdec, self.encoding, types[name]) for v in raw.tolist()]
             pos += flen
         cols["deleted"] = (grid[:, 0] == ord("*")).tolist()
         cols["record"] = list(range(part.offset + part.first + 1, part.offset + part.first + n + 1))

@@ -109,7 +109,7 @@ class Extracts:
         """All records of an extract, deleted ones included, with ``record``."""
         if name not in self._cache:
             if self.fmt == "dbf":
-                df = _dbf.read_dbf(self.spark, self.path(name), encoding=self.encoding)
+                df = _dbf.read_dbf(self.spark, self.path(name), encoding=self.encoding).withColumnRenamed("desc", "descr")
             else:
                 df = scan_parquet_extract(self.spark, self.path(name), EXTRACT_SCHEMAS.get(name))
             self._cache[name] = df

@@ -31,7 +31,7 @@ def scan_images(spark: SparkSession, root: str) -> DataFrame:
 
 def image_scan(files: DataFrame) -> DataFrame:
     """Non-empty files named by a numeric id followed by ``.jpg`` (lower case)."""
-    digits = F.regexp_extract(_file_name(), r"^([0-9]+)\.jpg$", 1)
+    digits = F.regexp_extract(_file_name(), r"^([0-9]+)\.jpg\z", 1)
     return files.filter((F.col("length") > 0) & (digits != "")).select(
         "path", digits.try_cast("bigint").alias("id"), "length", "content")
 
@@ -39,7 +39,7 @@ def image_scan(files: DataFrame) -> DataFrame:
 def attach_product_images(products: DataFrame, files: DataFrame) -> DataFrame:
     """Per product with a file named exactly ``<id>.jpg``: the smallest path, base64 encoded."""
     named = files.filter(F.col("length") > 0).select(
-        "path", F.regexp_extract(_file_name(), r"^(0|[1-9][0-9]*)\.jpg$", 1).alias("_digits"))
+        "path", F.regexp_extract(_file_name(), r"^(0|[1-9][0-9]*)\.jpg\z", 1).alias("_digits"))
     named = named.filter(F.col("_digits") != "").withColumn("id", F.col("_digits").try_cast("bigint"))
     first = named.join(products.select("id").distinct(), "id", "left_semi").groupBy("id").agg(
         F.min("path").alias("path"))

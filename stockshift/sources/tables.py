@@ -28,6 +28,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and run tables, set as the session's checkpoint folder.
 

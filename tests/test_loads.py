@@ -116,3 +116,37 @@ def test_receipt_headers_are_documents_or_rejects(spark, odd):
     v = RunViews(spark, odd)
     assert v.receipt_headers.count() + v.receipt_header_rejects.count() == v.x.live("rcv1").count()
     assert v.receipt_header_rejects.filter(F.col("ponum").rlike("^ *[0-9]+ *$")).count() == 0
+
+
+def _with_half_the_receipts(spark, data_dir):
+    """The folder again, with every second receipt header only."""
+    folder = tempfile.mkdtemp(prefix="stockshift-half-")
+    for name in os.listdir(data_dir):
+        if name != "rcv1.parquet":
+            os.symlink(os.path.join(data_dir, name), os.path.join(folder, name))
+    some = spark.read.parquet(f"{data_dir}/rcv1.parquet").filter(F.xxhash64("ponum") % 2 == 0)
+    some.coalesce(1).write.parquet(f"{folder}/rcv1.parquet")
+    return folder
+
+
+def test_full_sync_keeps_ids_unique_when_receipts_arrive_later(spark, sf001):
+    store = _store(spark)
+    full_sync_into(RunViews(spark, _with_half_the_receipts(spark, sf001)), store)
+    before = {r["name"]: r["id"] for r in store.read("stock_picking").collect()}
+    full_sync_into(RunViews(spark, sf001), store)
+    after = {r["name"]: r["id"] for r in store.read("stock_picking").collect()}
+    assert len(after) > len(before) and len(set(after.values())) == len(after)
+    assert all(after[name] == i for name, i in before.items())
+    moves = store.read("stock_move")
+    assert moves.select("id").distinct().count() == moves.count()
+
+
+def test_returns_give_way_to_receipts_that_take_their_ids(spark, odd):
+    store = _store(spark)
+    load_returns_into(RunViews(spark, _with_half_the_receipts(spark, odd)), store)
+    load_receipts_into(RunViews(spark, odd), store)
+    pickings = store.read("stock_picking")
+    assert pickings.select("id").distinct().count() == pickings.count()
+    displaced = store.read("displaced_returns")
+    assert displaced.count() > 0 and displaced.join(pickings, "name", "left_semi").count() == 0
+    assert store.read("picking_sequence").first()[0] > pickings.agg(F.max("id")).first()[0]

@@ -56,3 +56,20 @@ def test_sales_stream_is_exactly_once(spark):
     _write_file(spark, rows[:1], TILL, os.path.join(src, "till_journal_2.parquet"))
     out = sales_lines_stream(spark, src, sink, ckpt)
     assert sorted(r["flag"] for r in out.collect()) == ["D%1", "PLU", "PLU", "RTN"]
+
+
+def test_stream_jobs_read_exactly_their_own_table(spark, sf001):
+    """A table kept as a folder gives the rows of the single file, whatever order its files were written in."""
+    from stockshift.plans import streams
+
+    folder = tempfile.mkdtemp(prefix="stockshift-split-")
+    items = spark.read.parquet(f"{sf001}/inv.parquet").toPandas()
+    os.makedirs(f"{folder}/inv.parquet")
+    cut = len(items) // 3
+    for part in (2, 0, 1):
+        rows = items.iloc[part * cut : (part + 1) * cut if part < 2 else None]
+        _write_file(spark, rows.astype(object).where(rows.notna(), None).values.tolist(),
+                    spark.read.parquet(f"{sf001}/inv.parquet").schema, f"{folder}/inv.parquet/part-{part}.parquet")
+    os.symlink(f"{sf001}/till_journal.parquet", f"{folder}/inventory.parquet")
+    split, whole = (sorted(map(str, streams.stage_items_stream(spark, d).collect())) for d in (folder, sf001))
+    assert split == whole
