@@ -105,7 +105,7 @@ def match_pickings(headers: DataFrame, base: int, cfg: SiteConfig = DEFAULT_CONF
 def _classify(pairs: DataFrame, variant_ids: DataFrame):
     p = pairs.filter(F.col("_l_invcode").isNotNull()).withColumn("_item", code_to_long("_l_invcode"))
     p = p.withColumn("_jk", spread_null_key("_item", "_l_record", numeric=True))
-    vids = variant_ids.select(F.col("id").alias("_v_id")).distinct().withColumn("_has_v", F.lit(True))
+    vids = variant_ids.select(F.col("id").alias("_v_id")).withColumn("_has_v", F.lit(True))
     p = p.join(vids, p["_jk"] == vids["_v_id"], "left").drop("_jk")
     good, bad = split_rejects(p, [
         ("unknown item", F.col("_has_v").isNull()),

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockshift.functions.nested import sorted_collect
+from stockshift.functions.text import spread_null_key
 
 PICKING_SCHEMA = (
     "id bigint, name string, partner_id bigint, scheduled_date timestamp_ntz, date timestamp_ntz, "
@@ -64,13 +65,13 @@ def movement_report(pickings: DataFrame, moves: DataFrame, locations: DataFrame,
     variant table when ``variants`` is given.
     """
     p = _with_lookups(pickings, locations, partners).withColumn("day", F.date_format("scheduled_date", "dd/MM"))
-    pairs = _pairs(p, moves)
+    pairs = _pairs(p, moves).withColumn("_jk", spread_null_key("_m_product_id", "id", numeric=True))
     t = templates.select(F.col("id").alias("_t_id"), F.col("name").alias("_t_name"))
     if variants is None:
-        pairs = pairs.join(t, pairs["_m_product_id"] == t["_t_id"], "left")
+        pairs = pairs.join(t, pairs["_jk"] == t["_t_id"], "left")
     else:
         v = variants.select(F.col("id").alias("_v_id"), F.col("product_tmpl_id").alias("_v_tmpl"))
-        pairs = pairs.join(v, pairs["_m_product_id"] == v["_v_id"], "left")
+        pairs = pairs.join(v, pairs["_jk"] == v["_v_id"], "left")
         pairs = pairs.join(t, pairs["_v_tmpl"] == t["_t_id"], "left").drop("_t_id").withColumnRenamed("_v_tmpl", "_t_id")
     element = F.struct(F.col("_t_name").alias("name"), F.col("_t_id").alias("id"), F.col("_m_qty").alias("qty"))
     return pairs.groupBy(*MOVEMENT_KEYS).agg(

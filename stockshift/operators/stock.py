@@ -102,9 +102,13 @@ def receipt_pickings(headers: DataFrame, cfg: SiteConfig = DEFAULT_CONFIG) -> Da
 
 
 def classify_receipt_lines(lines: DataFrame, headers: DataFrame, variant_ids: DataFrame):
-    """(good, rejects) receipt lines; rejects carry the first failing reason."""
+    """(good, rejects) receipt lines; rejects carry the first failing reason.
+
+    ``variant_ids`` holds each id once, read from a written table: adaptive execution
+    then splits a popular item's lines over several tasks.
+    """
     ponums = headers.select(F.col("ponum").alias("_h_ponum")).distinct().withColumn("_has_h", F.lit(True))
-    vids = variant_ids.select(F.col("id").alias("_v_id")).distinct().withColumn("_has_v", F.lit(True))
+    vids = variant_ids.select(F.col("id").alias("_v_id")).withColumn("_has_v", F.lit(True))
     keyed = lines.withColumn("_jk", spread_null_key("ponum", "nomor"))
     t = (
         keyed.join(ponums, keyed["_jk"] == ponums["_h_ponum"], "left")
@@ -251,7 +255,7 @@ def return_move_candidates(headers: DataFrame, lines: DataFrame, winners: DataFr
     cond = [headers[k].eqNullSafe(w[f"_w_{k}"]) for k in RETURN_DOC_KEYS]
     kept = headers.join(w, cond, "left_semi")
     pairs = _return_pairs(kept, lines).filter(F.col("_l_record").isNotNull())
-    vids = variant_ids.select(F.col("id").alias("_v_id")).distinct().withColumn("_has_v", F.lit(True))
+    vids = variant_ids.select(F.col("id").alias("_v_id")).withColumn("_has_v", F.lit(True))
     pairs = pairs.withColumn("_item", code_to_long("_l_invcode")).withColumn(
         "_jk", spread_null_key("_item", "_l_record", numeric=True))
     pairs = pairs.join(vids, pairs["_jk"] == vids["_v_id"], "left").drop("_jk")
@@ -264,9 +268,15 @@ def return_move_candidates(headers: DataFrame, lines: DataFrame, winners: DataFr
         F.col("_l_invcode").alias("invcode"), F.col("_l_qty").alias("qty"), "reason")
 
 
-def return_moves(good: DataFrame, base: int, cfg: SiteConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Moves of the kept returns, numbered from ``base`` by picking id, then element order."""
-    numbered = consecutive_ids(good, ["id", "_l_record", "record"], base, out_col="_move_id")
+def return_moves(good: DataFrame, base: int | None, cfg: SiteConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Moves of the kept returns, numbered from ``base`` by picking id, then element order.
+
+    Without a ``base`` their ids are NULL, and no row is sorted to find them.
+    """
+    if base is None:
+        numbered = good.withColumn("_move_id", F.lit(None).cast("bigint"))
+    else:
+        numbered = consecutive_ids(good, ["id", "_l_record", "record"], base, out_col="_move_id")
     return numbered.select(
         F.col("_move_id").alias("id"),
         "name",

@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stockshift.config import DEFAULT_CONFIG
 from stockshift.operators import reports as rep
+from stockshift.operators.merge import conform
+from stockshift.operators.reports import PICKING_SCHEMA
 from stockshift.plans.views import RunViews
 
 
@@ -24,19 +26,19 @@ def _pinned(spark, data_dir) -> RunViews:
 
 def movement_report(spark: SparkSession, data_dir: str) -> DataFrame:
     v = _pinned(spark, data_dir)
-    return rep.movement_report(v.pickings, v.moves, v.x.table("stock_location"), v.x.table("res_partner"),
+    return rep.movement_report(v.pickings, v.unnumbered_moves, v.x.table("stock_location"), v.x.table("res_partner"),
                                v.templates)
 
 
 def movement_report_via_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     v = _pinned(spark, data_dir)
-    return rep.movement_report(v.pickings, v.moves, v.x.table("stock_location"), v.x.table("res_partner"),
+    return rep.movement_report(v.pickings, v.unnumbered_moves, v.x.table("stock_location"), v.x.table("res_partner"),
                                v.templates, variants=v.variants)
 
 
 def returns_report(spark: SparkSession, data_dir: str) -> DataFrame:
     v = _pinned(spark, data_dir)
-    return rep.returns_report(v.pickings, v.moves, v.x.table("stock_location"), v.x.table("res_partner"))
+    return rep.returns_report(conform(v.return_pickings, PICKING_SCHEMA), v.unnumbered_return_moves, v.x.table("stock_location"), v.x.table("res_partner"))
 
 
 def daily_partners(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +80,7 @@ def table_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
         "product_product": v.variants,
         "product_template": v.templates,
         "stock_picking": v.pickings,
-        "stock_move": v.moves,
+        "stock_move": v.unnumbered_moves,
     })
 
 

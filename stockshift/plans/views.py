@@ -22,7 +22,7 @@ from stockshift.operators.keys import sequence_offsets, with_sequence
 from stockshift.operators.merge import conform
 from stockshift.operators.reports import MOVE_SCHEMA, PICKING_SCHEMA
 from stockshift.sources.extracts import Extracts
-from stockshift.sources.tables import checkpoint_root
+from stockshift.sources.tables import TableStore, checkpoint_root
 
 
 class RunViews:
@@ -95,6 +95,11 @@ class RunViews:
     def variants(self) -> DataFrame:
         return cat.product_variants(self.members)
 
+    @cached_property
+    def variant_ids(self) -> DataFrame:
+        """Variant ids, written once: lookups then join a table of known size that no aggregate follows."""
+        return TableStore.fresh(self.spark, "variant-ids").write("ids", self.variants.select("id"))
+
     # --- receipts ------------------------------------------------------------
     @cached_property
     def receipt_lines(self) -> DataFrame:
@@ -118,7 +123,7 @@ class RunViews:
 
     @cached_property
     def _receipt_split(self):
-        return stk.classify_receipt_lines(self.receipt_lines, self.receipt_headers, self.variants.select("id"))
+        return stk.classify_receipt_lines(self.receipt_lines, self.receipt_headers, self.variant_ids)
 
     @cached_property
     def receipt_line_rejects(self) -> DataFrame:
@@ -160,7 +165,7 @@ class RunViews:
     @cached_property
     def _return_split(self):
         return stk.return_move_candidates(self.return_headers, self.return_lines, self.return_winners,
-                                          self.variants.select("id"))
+                                          self.variant_ids)
 
     @cached_property
     def return_line_rejects(self) -> DataFrame:
@@ -185,6 +190,21 @@ class RunViews:
         schema = _parse_datatype_string(MOVE_SCHEMA)
         return conform(self.receipt_moves, schema).unionByName(conform(self.return_moves, schema))
 
+    @cached_property
+    def unnumbered_return_moves(self) -> DataFrame:
+        return stk.return_moves(self._return_split[0], None, self.cfg)
+
+    @cached_property
+    def unnumbered_moves(self) -> DataFrame:
+        """All moves for reports, which use neither move ids nor the load counter."""
+        from pyspark.sql.types import _parse_datatype_string
+
+        schema = _parse_datatype_string(MOVE_SCHEMA)
+        lines = self.x.live("rcv2").withColumn("nomor", F.col("record"))
+        good, _ = stk.classify_receipt_lines(lines, self.receipt_headers, self.variant_ids)
+        received = stk.receipt_moves(good, self.receipt_pickings, self.cfg).withColumn("id", F.lit(None).cast("bigint"))
+        return conform(received, schema).unionByName(conform(self.unnumbered_return_moves, schema))
+
     # --- received-stock flow -------------------------------------------------
     @cached_property
     def received_headers(self) -> DataFrame:
@@ -201,7 +221,7 @@ class RunViews:
     @cached_property
     def _received(self):
         return rec.received_moves(self.received_headers, self.x.live("rcv2"), self.matched_pickings,
-                                  self.variants.select("id"), self.cfg.received_move_base, self.cfg)
+                                  self.variant_ids, self.cfg.received_move_base, self.cfg)
 
     @cached_property
     def received_moves(self) -> DataFrame:
@@ -213,4 +233,4 @@ class RunViews:
 
     @cached_property
     def stock_quants(self) -> DataFrame:
-        return rec.stock_quants(self.received_headers, self.x.live("rcv2"), self.variants.select("id"), self.cfg)
+        return rec.stock_quants(self.received_headers, self.x.live("rcv2"), self.variant_ids, self.cfg)
