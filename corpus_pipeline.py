@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from stockshift.llm import credentials, decontaminate, packing, simhash, toxicity
 from stockshift.llm.queries import TOXIC_FROM
-from stockshift.llm.tables import same_document, saved, text_key
+from stockshift.llm.tables import is_document, saved
 from stockshift.llm.tokens import tokenizer_path
 
 
@@ -27,13 +27,14 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     Of rows that repeat both id and text, one stays.
     """
     kept = simhash.near_duplicates(docs, shingle=3, distance=2).filter("keep").select("doc_id", "text_key").distinct()
-    return _matching(docs, kept, "left_semi").dropDuplicates(["doc_id", "text"])
+    return docs.join(kept, is_document(docs, kept), "left_semi").dropDuplicates(["doc_id", "text"])
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Remove the documents that hold a ten-word passage of a benchmark item."""
     found = decontaminate.contamination(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"), window=10)
-    return _matching(docs, found.filter("n_hit > 0").select("doc_id", "text_key"), "left_anti")
+    hit = found.filter("n_hit > 0").select("doc_id", "text_key")
+    return docs.join(hit, is_document(docs, hit), "left_anti")
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -46,11 +47,6 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
     return packing.pack_documents(docs, tokenizer_path("word_bpe_49k.json"), capacity=4096, end_id=1)
 
 
-def _matching(docs: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-    keyed = docs.withColumn("text_key", text_key(F.col("text")))
-    return keyed.join(keys, same_document(keyed, keys), how).select(*docs.columns)
-
-
 STAGES = [
     ("toxicity", drop_toxic),
     ("near_duplicates", drop_near_duplicates),

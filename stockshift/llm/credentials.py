@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from stockshift.llm.tables import saved, same_document, text_key
+from stockshift.llm.tables import is_document, saved, same_document, text_key
 
 
 class Part(NamedTuple):
@@ -101,12 +101,12 @@ def redact(docs: DataFrame, mask: str = "[SECRET]", reach: int = 300) -> DataFra
     Overlapping spans become one mask.
     """
     found = find_secrets(docs, reach)
-    keyed = docs.withColumn("text_key", text_key(F.col("text")))
-    rows = keyed.join(found, same_document(keyed, found), "left").select(*[keyed[c] for c in docs.columns], found["spans"])
+    text = docs["text"]
     done = F.aggregate(
-        "spans", F.struct(F.lit("").alias("text"), F.lit(0).cast("long").alias("at")),
+        found["spans"], F.struct(F.lit("").alias("text"), F.lit(0).cast("long").alias("at")),
         lambda so_far, s: F.when(s["start"] >= so_far["at"], F.struct(
-            F.concat(so_far["text"], F.substring(F.col("text"), so_far["at"].cast("int") + 1, (s["start"] - so_far["at"]).cast("int")), F.lit(mask)).alias("text"),
+            F.concat(so_far["text"], F.substring(text, so_far["at"].cast("int") + 1, (s["start"] - so_far["at"]).cast("int")), F.lit(mask)).alias("text"),
             s["end"].alias("at"))).otherwise(F.struct(so_far["text"].alias("text"), F.greatest(so_far["at"], s["end"]).alias("at"))),
-        lambda so_far: F.concat(so_far["text"], F.substring(F.col("text"), so_far["at"].cast("int") + 1, F.length("text"))))
-    return rows.select(*[F.coalesce(done, "text").alias("text") if c == "text" else F.col(c) for c in docs.columns])
+        lambda so_far: F.concat(so_far["text"], F.substring(text, so_far["at"].cast("int") + 1, F.length(text))))
+    return docs.join(found, is_document(docs, found), "left").select(
+        *[F.coalesce(done, text).alias("text") if c == "text" else docs[c] for c in docs.columns])

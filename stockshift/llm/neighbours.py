@@ -8,7 +8,8 @@ radius.  The vectors found are reranked by their exact cosine.
 
 A query keeps the result only if its last neighbour is so near that a code beyond the
 radius is most unlikely for anything nearer.  The other queries, whose neighbours lie
-far away, are compared with all vectors in blocks.
+far away, go on with a wider radius.  They probe a multi-index of each block of vectors,
+because a wide radius reaches too many buckets to send a query to each.
 
 Equal vectors are filed once with their smallest ids, so copies of one vector do not
 crowd a bucket.  Crowded buckets are split into parts, and queries visit each part.
@@ -17,7 +18,7 @@ crowd a bucket.  Crowded buckets are split into parts, and queries visit each pa
 from __future__ import annotations
 
 from itertools import combinations
-from math import acos, pi, sqrt
+from math import acos, ceil, pi, sqrt
 
 import numpy as np
 import pandas as pd
@@ -26,11 +27,12 @@ from pyspark.sql import functions as F
 
 from stockshift.llm.tables import saved
 
+_BITS = 64
 _QUARTERS = 4
 _FOUND = "query_id long, vec_id long, score double"
 
 
-def learn_rotation(sample: np.ndarray, bits: int = 64, rounds: int = 20, seed: int = 5) -> np.ndarray:
+def learn_rotation(sample: np.ndarray, bits: int = _BITS, rounds: int = 20, seed: int = 5) -> np.ndarray:
     """Directions (dimensions x bits) whose signs keep the sample's angles, by iterative quantisation.
 
     Codes longer than the vectors get random directions for the remaining bits.
@@ -83,17 +85,42 @@ def _probe(queries: pd.DataFrame, filed: pd.DataFrame, radius: int, k: int) -> p
     return pd.concat(out)
 
 
-def _compare(queries: pd.DataFrame, block: pd.DataFrame, k: int) -> pd.DataFrame:
-    """Each query's best ``k`` in one block of vectors, all of them compared."""
+def _bits_for(score: float) -> float:
+    """Code distance that a vector with at least this cosine is most unlikely to exceed: the mean and two deviations."""
+    share = acos(max(-1.0, min(1.0, score))) / pi
+    return _BITS * share + 2 * sqrt(_BITS * share * (1 - share))
+
+
+def _widen(queries: pd.DataFrame, block: pd.DataFrame, radius: int, k: int) -> pd.DataFrame:
+    """Each query's best ``k`` in one block of vectors, from the block's own multi-index.
+
+    The radius grows until the last of ``k`` vectors found is so near that anything nearer
+    would have been met too.  A quarter's buckets are probed through the list of its values.
+    """
     if queries.empty or block.empty:
         return pd.DataFrame(columns=["query_id", "vec_id", "score"])
-    ids, vectors, query_ids, units, out = block["vec_id"].to_numpy(), _unit(block["embedding"]), queries["query_id"].to_numpy(), _unit(queries["embedding"]), []
-    wide = min(len(ids), 8 * (k + 1))
-    for at in range(0, len(queries), 256):
-        score = np.round(units[at : at + 256] @ vectors.T, 12)
-        cut = -np.partition(-score, wide - 1, axis=1)[:, wide - 1 : wide]
-        q, v = np.nonzero(score >= cut)
-        out.append(_top(query_ids, units, ids, vectors, q + at, v, k))
+    ids, vectors, units = block["vec_id"].to_numpy(), _unit(block["embedding"]), _unit(queries["embedding"])
+    codes, asked = (t["code"].to_numpy().view(np.uint64) for t in (block, queries))
+    quarters = lambda c: np.ascontiguousarray(c).view(np.uint16).reshape(-1, _QUARTERS)
+    index = [np.unique(column, return_inverse=True) for column in quarters(codes).T]
+    out = []
+    for query_id, code, own, unit in zip(queries["query_id"].to_numpy(), asked, quarters(asked), units):
+        reach = radius
+        apart = [np.bitwise_count(values ^ value) for (values, _), value in zip(index, own)]
+        while True:
+            met = np.zeros(len(ids), bool)
+            for (_, bucket), far in zip(index, apart):
+                met |= (far <= reach // _QUARTERS)[bucket]
+            at = np.flatnonzero(met)
+            at = at[(np.bitwise_count(codes[at] ^ code) <= reach) & (ids[at] != query_id)]
+            score = (vectors[at] * unit).sum(axis=1)
+            last = np.partition(score, -k)[-k] if len(at) >= k else -1.0
+            if reach >= min(_BITS, _bits_for(last) if len(at) >= k else _BITS):
+                break
+            reach = min(_BITS, ceil(_bits_for(last)) if len(at) >= k else reach + 2 * _QUARTERS)
+        best = np.flatnonzero(score >= last)
+        best = best[np.lexsort((ids[at[best]], -score[best]))[:k]]
+        out.append(pd.DataFrame({"query_id": query_id, "vec_id": ids[at[best]], "score": score[best]}))
     return pd.concat(out)
 
 
@@ -149,13 +176,13 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5, radius: int = 7, m
             .applyInPandas(lambda q, v: _probe(q, v, radius, k), _FOUND))
     near = saved(_best(near, k), "near-neighbours")
 
-    share = next((c / 1000 for c in range(0, 1000) if acos(c / 1000) / pi * 64 + 3 * sqrt(64 * acos(c / 1000) / pi) <= radius), 1.0)
+    share = next((c / 1000 for c in range(1000) if _bits_for(c / 1000) <= radius), 1.0)
     settled = near.groupBy("query_id").agg(F.count("*").alias("n"), F.min("score").alias("last")).filter((F.col("n") == k) & (F.col("last") >= share)).select("query_id")
     settled = saved(settled, "settled-queries")
     rest = queries.join(settled, "query_id", "left_anti")
     blocks = max(1, -(-kept.count() // part_rows))
-    far = (rest.select("query_id", "embedding", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block")).groupBy("block")
-           .cogroup(kept.select("vec_id", "embedding", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int").alias("block")).groupBy("block"))
-           .applyInPandas(lambda q, v: _compare(q, v, k), _FOUND))
+    far = (rest.select("query_id", "code", "embedding", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block")).groupBy("block")
+           .cogroup(kept.select("vec_id", "code", "embedding", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int").alias("block")).groupBy("block"))
+           .applyInPandas(lambda q, v: _widen(q, v, radius, k), _FOUND))
     both = near.join(settled, "query_id", "left_semi").select("query_id", "vec_id", "score").union(far)
     return _best(both, k).select("query_id", "rank", "vec_id", "score")

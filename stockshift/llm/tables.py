@@ -28,3 +28,11 @@ def text_key(text: Column) -> Column:
 def same_document(left: DataFrame, right: DataFrame) -> Column:
     """Join condition on (doc_id, text_key); missing ids match each other."""
     return left["doc_id"].eqNullSafe(right["doc_id"]) & (left["text_key"] == right["text_key"])
+
+
+def is_document(docs: DataFrame, keys: DataFrame) -> Column:
+    """Join condition between texts and ``keys`` (doc_id, text_key) found for them.
+
+    It needs no key column beside those of ``docs``, so none of theirs can clash with it.
+    """
+    return docs["doc_id"].eqNullSafe(keys["doc_id"]) & (text_key(docs["text"]) == keys["text_key"])

@@ -217,6 +217,20 @@ def test_empty_tables(spark):
         assert out.count() == 0
 
 
+def test_stages_keep_columns_whose_names_clash(spark, tmp_path):
+    """Texts, labels and the password are made up for this test."""
+    import corpus_pipeline
+
+    spark.createDataFrame([(1, " ".join(VOCABULARY[:12]))], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    spark.createDataFrame([(1, 0), (None, 1)], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    names = ("spans", "text_key", "keep", "n_hit", "score", "fingerprint")
+    texts = [(1, "token=abcdef1 alone"), (2, f"x {' '.join(VOCABULARY[:12])}"), (3, None), (None, ""), (5, "some other words here"), (5, "some other words here")]
+    docs = spark.createDataFrame([(*r, *names) for r in texts], ", ".join(["doc_id long", "text string", *[f"{n} string" for n in names]]))
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, str(tmp_path))
+    assert Counter(map(tuple, docs.collect())) == Counter([(1, "[SECRET] alone", *names), (3, None, *names), (5, "some other words here", *names)])
+
+
 def test_pipeline_keeps_clean_documents(spark, sf01):
     import corpus_pipeline
 
