@@ -57,11 +57,12 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10, k: in
         run = min(k, length)
         wanted = saved(windows(items.filter(F.col("length") == length), length, run, True).select("item_id", "fingerprint", "words").distinct(), "benchmark-windows")
         owners.append(wanted)
-        prints = wanted.select("fingerprint").distinct()
+        passages = saved(wanted.select("fingerprint", "words").distinct(), "benchmark-passages")  # a plain table, so Spark can split a frequent passage
+        prints = passages.select("fingerprint").distinct()
         shared = windows(tokenised(texts), length, run, False).join(prints, "fingerprint", "left_semi").select("doc_id", "text_key").distinct()
         shared = saved(shared, "contamination-candidates")
         near = texts.join(shared, same_document(texts, shared), "left_semi").dropDuplicates(["doc_id", "text_key"])
-        found = windows(tokenised(near), length, run, True).join(wanted.select("fingerprint", "words").distinct(), ["fingerprint", "words"], "left_semi")
+        found = windows(tokenised(near), length, run, True).join(passages, ["fingerprint", "words"], "left_semi")
         hits.append(found.select("doc_id", "text_key", "at", "words"))
     counted = tokenised(texts).select("doc_id", "text_key", F.size("tokens").cast("long").alias("n_words"))
     nothing = F.array().cast("array<string>")
