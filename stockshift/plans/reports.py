@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from stockshift.config import DEFAULT_CONFIG
 from stockshift.operators import reports as rep
 from stockshift.operators.merge import conform
-from stockshift.operators.reports import PICKING_SCHEMA
+from stockshift.operators.reports import MOVE_SCHEMA, PICKING_SCHEMA
 from stockshift.plans.views import RunViews
+from stockshift.sources.tables import TableStore
 
 
 def _v(spark, data_dir) -> RunViews:
@@ -30,6 +31,19 @@ def movement_report(spark: SparkSession, data_dir: str) -> DataFrame:
                                v.templates)
 
 
+def movement_report_from(views: RunViews, store: TableStore) -> DataFrame:
+    """The movement report over the pickings and moves that earlier loads left in ``store``."""
+    views.pin_catalogue()
+    return rep.movement_report(store.read("stock_picking", PICKING_SCHEMA), store.read("stock_move", MOVE_SCHEMA),
+                               views.x.table("stock_location"), views.x.table("res_partner"), views.templates)
+
+
+def returns_report_from(views: RunViews, store: TableStore) -> DataFrame:
+    """The returns report over the pickings and moves that earlier loads left in ``store``."""
+    return rep.returns_report(store.read("stock_picking", PICKING_SCHEMA), store.read("stock_move", MOVE_SCHEMA),
+                              views.x.table("stock_location"), views.x.table("res_partner"))
+
+
 def movement_report_via_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     v = _pinned(spark, data_dir)
     return rep.movement_report(v.pickings, v.unnumbered_moves, v.x.table("stock_location"), v.x.table("res_partner"),
