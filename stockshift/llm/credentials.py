@@ -4,7 +4,8 @@ Strong patterns (password assignments, access identifiers, long hex strings) are
 reported wherever they stand.  Weak candidates (an account name, an opaque token,
 a service address) say little alone.  They are reported only if a complementary
 part lies within ``reach`` characters: a secret next to an identifier or an
-endpoint.  Everything here is DataFrame expressions and joins.
+endpoint.  Parts that overlap are one piece of text and do not complement each other.
+Everything here is DataFrame expressions and joins.
 """
 
 from __future__ import annotations
@@ -27,12 +28,16 @@ class Part(NamedTuple):
     strong: bool
 
 
+# Paths and hyphenated words: words and numbers between separators, up to the end of the run.
+_WORD = r"(?:[0-9]++[A-Za-z]{0,3}+|[A-Z]*+[a-z]*+(?:[A-Z][a-z]++)*+[0-9]*+)"
+_WORDS = rf"{_WORD}(?:[+/_-]++{_WORD})++(?![A-Za-z0-9+/_-])"
+
 PARTS = (
     Part("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6, "secret", True),
     Part("access", r"AKIA[A-Z0-9]+", 0, 20, "identifier", True),
     Part("hex", r"[0-9a-f]{24,}", 0, 24, "secret", True),
     Part("account", r"""(?i)\b(?:user(?:name)?|login|client_?id|account)["']?\x20*[:=]\x20*["']?[A-Za-z0-9@._-]{3,}""", 0, 0, "identifier", False),
-    Part("opaque", r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[0-9+/_-]*[A-Za-z])[A-Za-z0-9+/_-]{32,}", 0, 32, "secret", False),
+    Part("opaque", rf"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[0-9+/_-]*[A-Za-z])(?!{_WORDS})[A-Za-z0-9+/_-]{{32,}}", 0, 32, "secret", False),
     Part("endpoint", r"""\b(?:https?|jdbc:[a-z]+|postgres(?:ql)?|mysql|mongodb|redis|amqps?|s3)://[^\s"'<>]+""", 0, 0, "endpoint", False),
 )
 
@@ -68,20 +73,26 @@ def find_parts(docs: DataFrame) -> DataFrame:
 def linked_parts(parts: DataFrame, reach: int = 300) -> DataFrame:
     """Strong parts, and the weak ones with a complementary part within ``reach`` characters.
 
-    An interval join on stretches of ``reach`` characters: two parts that close lie in
-    the same or in neighbouring stretches, and of each stretch only the first start and
-    last end of each role matter.  So a text full of candidates makes no pairs.
+    The two must not overlap.  A secret inside an address belongs to that address, so it
+    complements identifiers but no other address: pages full of links with long ids stay
+    clean.  Each part looks for the last partner that ends before it and the first that
+    begins after it, in two passes over the document's starts and ends.  So a text full
+    of candidates makes no pairs.
     """
-    stretch = F.floor(F.col("start") / reach)
-    secret = F.col("role") == "secret"
-    spans = (parts.withColumn("secret", secret).groupBy("doc_id", "text_key", "secret", stretch.alias("stretch"))
-             .agg(F.min("start").alias("first"), F.max("start").alias("last")))
-    near = spans.select("doc_id", "text_key", (~F.col("secret")).alias("secret"), "first", "last",
-                        F.explode(F.array(*[F.col("stretch") + d for d in (-1, 0, 1)])).alias("stretch"))
-    weak = parts.filter("not strong").withColumn("secret", secret).withColumn("stretch", stretch)
-    close = (F.abs(near["first"] - weak["start"]) <= reach) | (F.abs(near["last"] - weak["start"]) <= reach)
-    joined = weak.join(near, same_document(weak, near) & (weak["secret"] == near["secret"]) & (weak["stretch"] == near["stretch"]) & close, "left_semi")
-    return parts.filter("strong").unionByName(joined.select(*parts.columns))
+    secret, identifier, endpoint = (F.col("role") == role for role in ("secret", "identifier", "endpoint"))
+    document, upto = Window.partitionBy("doc_id", "text_key"), (Window.unboundedPreceding, 0)
+    address_end = F.max(F.when(endpoint, F.col("end"))).over(document.orderBy("start").rangeBetween(*upto))
+    edges = (parts.withColumn("inside", secret & F.coalesce(address_end > F.col("start"), F.lit(False)))
+             .withColumn("opens", F.explode(F.array(F.lit(True), F.lit(False))))
+             .withColumn("at", F.when(F.col("opens"), F.col("start")).otherwise(F.col("end"))))
+    inside, opens = F.col("inside"), F.col("opens")
+    partners = ((identifier, secret), (endpoint, secret & ~inside), (secret & inside, identifier), (secret & ~inside, ~secret))
+    before, after = (document.orderBy(at).rangeBetween(*upto) for at in (F.asc("at"), F.desc("at")))
+    last = F.coalesce(*[F.when(asks, F.max(F.when(partner & ~opens, F.col("start"))).over(before)) for asks, partner in partners])
+    following = F.coalesce(*[F.when(asks, F.min(F.when(partner & opens, F.col("start"))).over(after)) for asks, partner in partners])
+    placed = edges.withColumn("apart", F.when(opens, F.col("start") - last).otherwise(following - F.col("start")))
+    linked = placed.filter(~F.col("strong") & (F.col("apart") <= reach)).select(*parts.columns).distinct()
+    return parts.filter("strong").unionByName(linked)
 
 
 def find_secrets(docs: DataFrame, reach: int = 300) -> DataFrame:

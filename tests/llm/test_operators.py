@@ -167,6 +167,19 @@ def test_weak_credentials_need_a_partner(spark):
     assert clean[0] == "é [SECRET] x" and clean[3] == "[SECRET] [SECRET]" and all(clean[i] == texts[i] for i in (1, 4, 5, 6, 7, 8))
 
 
+def test_ordinary_links_and_paths_stay(spark):
+    """The links, paths and credentials are made up for this test."""
+    link = "https://en.wiki.example/wiki/List_of_2016_Summer_Olympics_medal_winners"
+    key, opaque = "wJa1rXUtn/K7MDENGbPx+RfiCYzEXAMPLE9KEY", "Zx9" * 12
+    texts = [f"See {link} for more.", f"{link} and {link}?page=2", f"{link} src/main/java/org/example2/tools/MyClass and well-known-facts-about-the-1990s-in-town",
+             f"https://docs.example/d/{opaque}/edit, https://h.example/x", f"https://h.example/x?token=abcdef1 {'y ' * 200}", f"client_id={opaque}"]
+    told = [(f"https://h.example/x {key}", "[SECRET] [SECRET]"), (f"{key} at https://h.example/x", "[SECRET] at [SECRET]"),
+            ("s3://store/x 550e8400-e29b-41d4-a716-446655440000", "[SECRET] [SECRET]"), (f"user=bob https://h.example/{opaque}", "[SECRET] https://h.[SECRET]")]
+    want = [*texts[:4], texts[4].replace("token=abcdef1", "[SECRET]"), texts[5], *[b for _, b in told]]
+    docs = spark.createDataFrame(list(enumerate([*texts, *[a for a, _ in told]])), "doc_id long, text string")
+    assert [r["text"] for r in credentials.redact(docs).orderBy("doc_id").collect()] == want
+
+
 def test_neighbours_match_an_exhaustive_search(spark):
     draw = np.random.default_rng(9)
     near = draw.normal(size=(1, 16)) + 0.05 * draw.normal(size=(150, 16))
