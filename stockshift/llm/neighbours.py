@@ -9,7 +9,8 @@ radius.  The vectors found are reranked by their exact cosine.
 A query keeps the result only if its last neighbour is so near that a code beyond the
 radius is most unlikely for anything nearer.  The other queries, whose neighbours lie
 far away, go on with a wider radius.  They probe a multi-index of each block of vectors,
-because a wide radius reaches too many buckets to send a query to each.
+because a wide radius reaches too many buckets to send a query to each.  A task holds one
+block and lets the queries stream past it, so its memory does not grow with their number.
 
 Equal vectors are filed once with their smallest ids, so copies of one vector do not
 crowd a bucket.  Crowded buckets are split into parts, and queries visit each part.
@@ -17,6 +18,7 @@ crowd a bucket.  Crowded buckets are split into parts, and queries visit each pa
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from itertools import combinations
 from math import acos, ceil, pi, sqrt
 
@@ -29,6 +31,8 @@ from stockshift.llm.tables import saved
 
 _BITS = 64
 _QUARTERS = 4
+_BLOCK_NUMBERS = 1 << 25  # vector components that a task holds at once
+_BLOCKS_AT_LEAST = 64  # blocks of a large table, so that many tasks share it
 _FOUND = "query_id long, vec_id long, score double"
 
 
@@ -91,16 +95,14 @@ def _bits_for(score: float) -> float:
     return _BITS * share + 2 * sqrt(_BITS * share * (1 - share))
 
 
-def _widen(queries: pd.DataFrame, block: pd.DataFrame, radius: int, k: int) -> pd.DataFrame:
-    """Each query's best ``k`` in one block of vectors, from the block's own multi-index.
+def _widen(queries: pd.DataFrame, shelf: tuple[np.ndarray, np.ndarray, np.ndarray], radius: int, k: int) -> pd.DataFrame:
+    """Each query's best ``k`` in one shelf of vectors (ids, codes, vectors), from the shelf's own multi-index.
 
     The radius grows until the last of ``k`` vectors found is so near that anything nearer
     would have been met too.  A quarter's buckets are probed through the list of its values.
     """
-    if queries.empty or block.empty:
-        return pd.DataFrame(columns=["query_id", "vec_id", "score"])
-    ids, vectors, units = block["vec_id"].to_numpy(), _unit(block["embedding"]), _unit(queries["embedding"])
-    codes, asked = (t["code"].to_numpy().view(np.uint64) for t in (block, queries))
+    ids, vectors, units = shelf[0], _unit(shelf[2]), _unit(queries["embedding"])
+    codes, asked = (c.view(np.uint64) for c in (shelf[1], queries["code"].to_numpy()))
     quarters = lambda c: np.ascontiguousarray(c).view(np.uint16).reshape(-1, _QUARTERS)
     index = [np.unique(column, return_inverse=True) for column in quarters(codes).T]
     out = []
@@ -124,6 +126,27 @@ def _widen(queries: pd.DataFrame, block: pd.DataFrame, radius: int, k: int) -> p
     return pd.concat(out)
 
 
+def search_blocks(batches: Iterator[pd.DataFrame], radius: int, k: int, shelf_rows: int) -> Iterator[pd.DataFrame]:
+    """Each query's best ``k`` in its block, batch by batch.
+
+    Rows (id, code, embedding, asks, block) come by block, its vectors before its queries.
+    Only the vectors are held, on shelves of about ``shelf_rows``.
+    """
+    number, waiting, shelves = None, [], []
+    for batch in batches:
+        for (block, asks), rows in batch.groupby(["block", "asks"]):
+            if block != number:
+                number, waiting, shelves = block, [], []
+            if not asks:
+                waiting.append((rows["id"].to_numpy(), rows["code"].to_numpy(), np.stack(rows["embedding"].to_list())))
+            if waiting and (asks or sum(len(ids) for ids, *_ in waiting) >= shelf_rows):
+                shelves.append(tuple(map(np.concatenate, zip(*waiting))))
+                waiting = []
+            if asks and shelves:
+                found = pd.concat([_widen(rows.rename(columns={"id": "query_id"}), shelf, radius, k) for shelf in shelves])
+                yield found.sort_values(["query_id", "score", "vec_id"], ascending=[True, False, True]).groupby("query_id").head(k)
+
+
 def _best(found: DataFrame, k: int) -> DataFrame:
     order = Window.partitionBy("query_id").orderBy(F.col("score").desc(), "vec_id")
     return found.distinct().withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
@@ -141,7 +164,8 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5, radius: int = 7, m
     numbers = F.col("embedding")
     usable = (F.col("vec_id").isNotNull() & numbers.isNotNull()
               & F.forall(numbers, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists(numbers, lambda x: x != 0))
-    rows = vectors.filter(F.coalesce(usable, F.lit(False))).select("vec_id", F.col("embedding").cast("array<double>").alias("embedding"), is_query.alias("asks"))
+    kind = "array<float>" if vectors.schema["embedding"].dataType.simpleString() == "array<float>" else "array<double>"
+    rows = vectors.filter(F.coalesce(usable, F.lit(False))).select("vec_id", numbers.cast(kind).alias("embedding"), is_query.alias("asks"))
     sample = rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(max_sample).select("embedding").toPandas()
     if sample.empty:
         return rows.select(F.col("vec_id").alias("query_id"), F.lit(1).alias("rank"), "vec_id", F.lit(0.0).alias("score")).limit(0)
@@ -180,9 +204,11 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5, radius: int = 7, m
     settled = near.groupBy("query_id").agg(F.count("*").alias("n"), F.min("score").alias("last")).filter((F.col("n") == k) & (F.col("last") >= share)).select("query_id")
     settled = saved(settled, "settled-queries")
     rest = queries.join(settled, "query_id", "left_anti")
-    blocks = max(1, -(-kept.count() // part_rows))
-    far = (rest.select("query_id", "code", "embedding", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block")).groupBy("block")
-           .cogroup(kept.select("vec_id", "code", "embedding", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int").alias("block")).groupBy("block"))
-           .applyInPandas(lambda q, v: _widen(q, v, radius, k), _FOUND))
+    count = kept.count()
+    blocks = max(1, -(-count * width // _BLOCK_NUMBERS), min(_BLOCKS_AT_LEAST, -(-count // part_rows)))
+    held = kept.select(F.col("vec_id").alias("id"), "code", "embedding", F.lit(False).alias("asks"), F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int").alias("block"))
+    asked = rest.select(F.col("query_id").alias("id"), "code", "embedding", F.lit(True).alias("asks"), F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"))
+    far = (held.union(asked).repartitionById(blocks, F.col("block")).sortWithinPartitions("block", "asks")
+           .mapInPandas(lambda batches: search_blocks(batches, radius, k, part_rows), _FOUND))
     both = near.join(settled, "query_id", "left_semi").select("query_id", "vec_id", "score").union(far)
     return _best(both, k).select("query_id", "rank", "vec_id", "score")

@@ -6,6 +6,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pandas as pd
 import pytest
 import xxhash
 
@@ -200,6 +201,33 @@ def test_neighbours_match_an_exhaustive_search(spark):
     assert right >= 0.9 * 5 * len(found) and len(found) == 9
 
 
+def test_far_queries_stream_past_their_block():
+    """Results of one batch of queries come before the next batch is read, and equal an exhaustive search."""
+    draw, read = np.random.default_rng(4), []
+    vectors = draw.normal(size=(600, 16))
+    codes = np.packbits(vectors @ neighbours.learn_rotation(vectors) >= 0, axis=1, bitorder="little").view("<i8").ravel()
+    rows = lambda at, asks, block: pd.DataFrame({"id": at, "code": codes[at], "embedding": list(vectors[at]), "asks": asks, "block": block})
+
+    def batches():
+        for block in (0, 1):
+            own = np.arange(300 * block, 300 * block + 300)
+            for at, asks in ((own[:200], False), (own[200:], False), (np.arange(0, 40), True), (np.arange(40, 80), True)):
+                read.append(asks)
+                yield rows(at, asks, block)
+
+    units, found = vectors / np.linalg.norm(vectors, axis=1)[:, None], []
+    for n, part in enumerate(neighbours.search_blocks(batches(), 7, 5, 150)):
+        assert sum(read) == n + 1
+        found += [(n // 2, q, v) for q, v in zip(part["query_id"], part["vec_id"])]
+    right = 0
+    for block in (0, 1):
+        for q in range(80):
+            score = units[300 * block : 300 * block + 300] @ units[q]
+            best = [300 * block + i for i in np.argsort(-score) if 300 * block + i != q][:5]
+            right += len({(block, q, v) for v in best} & set(found))
+    assert len(found) == 800 and right >= 0.98 * 800
+
+
 def test_longest_rule_wins(spark):
     urls = ["http://A.example.NET/en/1", "http://x.net/", "http://x.net", "https://badnet/", None, "no address", "http://b.org/fr/?q#f"]
     rules = {"net/": "block", "example.net/en/": "allow", "org/fr/": "allow"}
