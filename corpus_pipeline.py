@@ -31,8 +31,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Remove the documents that hold a ten-word passage of a benchmark item."""
-    found = decontaminate.contamination(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"), window=10)
+    """Remove the documents that hold a ten-word passage of a benchmark item.
+
+    Items of fewer words, such as a plain "yes", remove nothing.
+    """
+    items = spark.read.parquet(f"{data_dir}/benchmark.parquet").filter(F.size(decontaminate.words(F.col("text"))) >= 10)
+    found = decontaminate.contamination(docs, items, window=10)
     hit = found.filter("n_hit > 0").select("doc_id", "text_key")
     return docs.join(hit, is_document(docs, hit), "left_anti")
 

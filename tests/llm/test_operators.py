@@ -249,6 +249,15 @@ def test_held_out_toxic_texts_are_found(spark):
     assert scores[100] == scores[101] == 0 and spans[102] == [(2, 6), (9, 13)]
 
 
+def test_short_benchmark_items_remove_nothing(spark, tmp_path):
+    import corpus_pipeline
+
+    passage = " ".join(VOCABULARY[:10])
+    spark.createDataFrame([(1, "yes"), (2, "New York"), (3, passage)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = spark.createDataFrame([(1, "yes, this is New York"), (2, f"yes {passage}")], "doc_id long, text string")
+    assert [r["doc_id"] for r in corpus_pipeline.drop_contaminated(spark, docs, str(tmp_path)).collect()] == [1]
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     bench = spark.createDataFrame([], "item_id long, text string")
