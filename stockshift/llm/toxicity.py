@@ -16,7 +16,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockshift.llm.hashing import span_hashes
@@ -168,18 +168,25 @@ def fit_chain_model(texts: list[str], toxic: list[int], rounds: int = 25) -> Cha
     return ChainModel(weights.astype(np.float32), float(bias), change)
 
 
-def fit_from_labels(docs: DataFrame, labels: DataFrame, max_texts: int = 700, max_characters: int = 8000) -> ChainModel:
+def fit_from_labels(docs: DataFrame, labels: DataFrame, max_texts: int = 700, max_characters: int = 1_500_000) -> ChainModel:
     """Fit on a bounded sample of labelled documents.
 
     ``labels`` has doc_id and toxic (0 or 1).  The sample holds at most ``max_texts``
-    toxic and as many clean texts of up to ``max_characters`` each, those with the lowest
-    hash of their id.  The bound concerns training only; scores cover whole texts.
+    toxic and as many clean texts, those with the lowest hash of their id.  If a kind has
+    more than ``max_characters`` in all, its longest texts are left out.  The bounds concern
+    training only; scores cover whole texts.  Toxic labels without any text to learn from
+    are an error, because the model would let every toxic text pass.
     """
     marked = labels.filter("toxic is not null and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     order = F.xxhash64("doc_id")
     chosen = marked.filter("toxic = 1").orderBy(order).limit(2 * max_texts).union(marked.filter("toxic = 0").orderBy(order).limit(2 * max_texts))
-    known = docs.select("doc_id", "text").filter(F.length("text") <= max_characters).join(chosen, "doc_id")
-    rows = [r for kind in (0, 1) for r in known.filter(F.col("toxic") == kind).orderBy(order, "text").limit(max_texts).collect()]
+    known = docs.select("doc_id", "text").join(chosen, "doc_id").withColumn("size", F.length("text"))
+    kind = Window.partitionBy("toxic")
+    some = known.withColumn("nth", F.row_number().over(kind.orderBy(order, "text"))).filter(F.col("nth") <= max_texts)
+    upto = kind.orderBy("size", "nth").rowsBetween(Window.unboundedPreceding, 0)
+    rows = some.withColumn("total", F.sum("size").over(upto)).filter(F.col("total") <= max_characters).orderBy("toxic", "nth").select("text", "toxic").collect()
+    if not any(r.toxic for r in rows) and not marked.filter("toxic = 1").isEmpty() and not docs.isEmpty():
+        raise ValueError(f"no text labelled toxic is among the documents and within {max_characters} characters")
     return fit_chain_model([r.text for r in rows], [int(r.toxic) for r in rows])
 
 

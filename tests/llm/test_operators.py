@@ -249,6 +249,17 @@ def test_held_out_toxic_texts_are_found(spark):
     assert scores[100] == scores[101] == 0 and spans[102] == [(2, 6), (9, 13)]
 
 
+def test_long_toxic_texts_are_learned_from(spark):
+    """Texts and the word that counts as toxic are made up for this test."""
+    say = lambda i, times: " ".join([*np.random.default_rng(i).choice(VOCABULARY, 60), *(["zork"] if i % 2 else [])] * times)
+    docs = spark.createDataFrame([(i, say(i, 50 if i % 2 else 1)) for i in range(40)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(40)], "doc_id long, toxic int")
+    scores, _ = toxicity.score_texts([say(101, 1), say(102, 1)], toxicity.fit_from_labels(docs, labels), 0.7)
+    assert scores[0] >= 0.7 > scores[1]
+    with pytest.raises(ValueError, match="labelled toxic"):
+        toxicity.fit_from_labels(docs, labels, max_characters=5000)
+
+
 def test_short_benchmark_items_remove_nothing(spark, tmp_path):
     import corpus_pipeline
 
