@@ -5,7 +5,8 @@ fullest sequences of one parent whole, drops the other parent's sequences that h
 one of their pieces, and puts the displaced pieces back by best fit.  Blocks of
 pieces are solved apart from each other.  Each block evolves on several islands,
 which hand their best solution to a neighbour between epochs.  A block ends as soon
-as it uses the fewest sequences that its tokens allow.
+as it uses the fewest sequences that its tokens allow.  The least filled sequence of
+each block is then opened, and their pieces are packed again together.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from __future__ import annotations
 import random
 import zlib
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -24,6 +26,7 @@ from pyspark.sql import functions as F
 from stockshift.llm.tables import saved
 from stockshift.llm.tokens import encoder
 
+_BLOCK_SEQUENCES = 32  # a block has tokens for about as many at least, so that few are opened again
 _PIECES = "piece_key long, doc_id long, piece int, start long, length long, ids_crc32 long, ids array<int>"
 
 
@@ -137,11 +140,15 @@ def _solve(rows: DataFrame, capacity: int, epoch: int) -> DataFrame:
         island, "piece_key long, length long, block long, island int, bin long, offset long, bins long, fewest long")
 
 
-def pack(pieces: DataFrame, capacity: int = 4096, block_size: int = 4000, islands: int = 2, epochs: int = 2) -> DataFrame:
-    """(piece_key, sequence_id, offset) for every row of ``pieces`` (piece_key, length)."""
+def pack(pieces: DataFrame, capacity: int = 4096, block_size: int = 4000, islands: int = 2, epochs: int = 2, level: int = 0) -> DataFrame:
+    """(piece_key, sequence_id, offset) for every row of ``pieces`` (piece_key, length).
+
+    ``level`` counts how often the pieces have been packed before; it keeps sequence ids apart.
+    """
     small = pieces.filter(F.col("length") < capacity).select("piece_key", "length")
     full = pieces.filter(F.col("length") >= capacity).select("piece_key", (-1 - F.col("piece_key")).alias("sequence_id"), F.lit(0).cast("long").alias("offset"))
-    blocks = max(1, -(-small.count() // block_size))
+    count, tokens = small.agg(F.count("*"), F.coalesce(F.sum("length"), F.lit(0))).first()
+    blocks = max(1, min(-(-count // block_size), -(-tokens // (_BLOCK_SEQUENCES * capacity))))
     rows = small.select("*", F.pmod(F.xxhash64("piece_key"), F.lit(blocks)).alias("block"), F.lit(None).cast("long").alias("guest"))
     rows, done = rows.withColumn("island", F.lit(0)), []
     for epoch in range(epochs + 1):
@@ -149,15 +156,20 @@ def pack(pieces: DataFrame, capacity: int = 4096, block_size: int = 4000, island
         best = solved.groupBy("block").agg(F.min(F.struct("bins", "island")).alias("best"), F.min("fewest").alias("least"))
         over = F.lit(epoch == epochs) | (F.col("best.bins") <= F.col("least"))
         done.append(solved.join(best.filter(over), "block").filter(F.col("island") == F.col("best.island"))
-                    .select("piece_key", (F.col("block") * (1 << 24) + F.col("bin")).alias("sequence_id"), "offset"))
+                    .select("piece_key", (F.lit(level << 56) + F.col("block") * (1 << 24) + F.col("bin")).alias("sequence_id"), "offset", "length", "block"))
         going = solved.join(best.filter(~over).select("block"), "block")
         if epoch == epochs or going.isEmpty():
             break
         homes = going if epoch else going.drop("island").withColumn("island", F.explode(F.sequence(F.lit(0), F.lit(islands - 1))))
         rows = homes.select("piece_key", "length", "block", F.col("bin").alias("guest"), F.pmod(F.col("island") + 1, F.lit(islands)).alias("island"))
-    for part in done:
-        full = full.union(part)
-    return full
+    placed = reduce(DataFrame.union, done)
+    if blocks > 1:
+        filled = placed.groupBy("block", "sequence_id").agg(F.sum("length").alias("filled"))
+        least = saved(filled.groupBy("block").agg(F.min_by("sequence_id", "filled").alias("sequence_id")).select("sequence_id"), "least-filled")
+        opened = saved(placed.join(least, "sequence_id", "left_semi").select("piece_key", "length"), "opened-pieces")
+        full = full.union(pack(opened, capacity, block_size, islands, epochs, level + 1))
+        placed = placed.join(least, "sequence_id", "left_anti")
+    return full.union(placed.select("piece_key", "sequence_id", "offset"))
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 4096, end_id: int = 1) -> DataFrame:

@@ -122,6 +122,16 @@ def test_packing_fills_sequences_without_gaps(docs):
     assert len(sequences) <= 1.05 * sum(r["length"] for r in rows) / 512 + 1
 
 
+def test_blocks_share_their_last_sequences(spark):
+    sizes = np.random.default_rng(6).integers(1, 200, 3000).tolist()
+    placed = packing.pack(spark.createDataFrame(list(enumerate(sizes)), "piece_key long, length long"), capacity=1000, block_size=150).collect()
+    filled = Counter()
+    for r in placed:
+        filled[r["sequence_id"]] += sizes[r["piece_key"]]
+    assert sorted(r["piece_key"] for r in placed) == list(range(3000)) and max(filled.values()) <= 1000
+    assert len(filled) <= -(-sum(sizes) // 1000) + 2
+
+
 def test_evolution_never_loses_or_overfills():
     sizes = np.random.default_rng(2).integers(200, 600, 120).tolist()
     bins = packing.evolve(sizes, 1000, seed=4)
