@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockshift.llm import credentials, decontaminate, neighbours, packing, repeats, sharding, simhash, token_files, toxicity, url_filter
+from stockshift.llm import credentials, decontaminate, lexical, neighbours, packing, repeats, sharding, simhash, token_files, toxicity, url_filter, warc
 from stockshift.llm.tokens import tokenizer_path
+from stockshift.sources.tables import checkpoint_root
 
 URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 TOXIC_FROM = 0.7
@@ -88,3 +91,19 @@ def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block, for the address of every page."""
     return url_filter.judge_pages(_table(spark, data_dir, "pages"), URL_RULES)
+
+
+def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What WARC archives hold of every page, after writing and reading them."""
+    path = f"{checkpoint_root(spark)}/archives/{uuid.uuid4().hex}"
+    warc.write_archives(_table(spark, data_dir, "pages"), path)
+    page = lambda name: F.regexp_extract(name, r"^<urn:page:(-?\d+):", 1).try_cast("long")
+    payload = F.col("payload")
+    digest = F.when(payload.isNotNull(), F.sha1(payload)).otherwise(F.regexp_replace("payload_digest", "^sha1:", ""))
+    return warc.read_archives(spark, path).select(
+        page("record_id").alias("page_id"), "payload_bytes", digest.alias("payload_digest"), "record_type", page("refers_to").alias("refers_to"))
+
+
+def benchmark_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty documents that share most with each benchmark item."""
+    return lexical.search(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"), k=20)
