@@ -39,8 +39,8 @@ BLOCK_BYTES = 4 << 20
 QUERIES_AT_ONCE = 256
 TERMS_AT_ONCE = 512
 STEPS = np.array([1, 2, 3, 4, 5, 6, 8, 10, 13, 17, 22, 30, 45, 70, 120, 250, 1000])
-_HASHES = 4
-_BITS_PER_ENTRY = 8
+_HASHES = 7
+_BITS_PER_ENTRY = 12
 _TERM = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 _TERM_BYTES = re.compile(rb"[0-9a-z\x80-\xff]+")
 _IS_TERM = np.isin(np.arange(256), [*range(48, 58), *range(97, 123), *range(128, 256)])
