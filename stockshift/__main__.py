@@ -11,11 +11,11 @@ from __future__ import annotations
 import argparse
 import sys
 
-from stockshift.plans import catalogue, masterdata, reports, sources, stock, streams
+from stockshift.plans import catalogue, masterdata, migration, reports, sales, sources, stock, streams
 from stockshift.plans.views import RunViews
 from stockshift.sources.tables import TableStore
 
-MODULES = (catalogue, stock, masterdata, reports, sources, streams)
+MODULES = (catalogue, stock, masterdata, reports, sales, migration, sources, streams)
 
 
 def find_job(name: str):

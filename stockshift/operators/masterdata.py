@@ -124,13 +124,13 @@ def opening_stock(inv_live: DataFrame) -> DataFrame:
     return inv_live.filter(F.col("qoh") > 0).select(F.col("code").alias("id"), F.col("qoh").alias("qty"))
 
 
-def sales_lines(journal_live: DataFrame, cfg: SiteConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Sale, return and literal-discount lines of the till journal as order lines."""
+def sales_lines(journal_live: DataFrame, cfg: SiteConfig = DEFAULT_CONFIG, *more: str) -> DataFrame:
+    """Sale, return and literal-discount lines of the till journal as order lines, with ``more`` of its columns."""
     return journal_live.filter(F.col("flag").isin(*cfg.sales_flags)).select(
         F.col("norcp").alias("name"),
         F.col("cuscode").alias("partner_id"),
         F.col("ddate").alias("dateorder"),
-        "norcp", "flag", "code",
+        "norcp", "flag", "code", *more,
     )
 
 

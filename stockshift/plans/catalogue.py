@@ -121,12 +121,21 @@ def _schema(ddl: str):
     return _parse_datatype_string(ddl)
 
 
-def catalogue_tables(views: RunViews) -> dict[str, DataFrame]:
-    """The nine catalogue tables of one run, computed from checkpointed members."""
+ENRICHED_TEMPLATE_SCHEMA = (
+    "id bigint, name string, list_price decimal(18,2), standard_price decimal(18,2), active boolean, "
+    "categ_id bigint, vendor_id bigint, description string"
+)
+
+
+def catalogue_tables(views: RunViews, enriched: bool = False) -> dict[str, DataFrame]:
+    """The nine catalogue tables of one run, computed from checkpointed members.
+
+    With ``enriched``, templates carry their category, cost price and vendor.
+    """
     cfg = views.cfg
     views.pin_catalogue()
     members = views.members
-    templates = cat.product_templates(views.groups)
+    templates = views.templates_enriched if enriched else views.templates
     return {
         "product_attribute": cat.size_attribute(views.spark, cfg),
         "product_attribute_value": cat.size_values(views.staged_items, cfg),
@@ -149,24 +158,24 @@ def _merge_catalogue_table(name: str, old: DataFrame, new: DataFrame) -> DataFra
     return insert_ignore(old, new, ["id"], order)
 
 
-def load_catalogue_into(views: RunViews, store: TableStore) -> DataFrame:
-    """Merge the nine catalogue tables into ``store``; rejects go to their own tables.
+def load_catalogue_into(views: RunViews, store: TableStore, enriched: bool = False) -> DataFrame:
+    """Merge the nine catalogue tables into ``store``, all together; rejects go to their own tables.
 
     Every table keeps its key and conflict rule, so a second run (or a rerun
     after a stop half way) leaves each table as it was.
     """
     from stockshift.operators.merge import conform
 
-    tables = catalogue_tables(views)
+    schemas = CATALOGUE_SCHEMAS | ({"product_template": ENRICHED_TEMPLATE_SCHEMA} if enriched else {})
     counts = []
-    for name, new in tables.items():
-        schema = _schema(CATALOGUE_SCHEMAS[name])
-        old = store.read(name, schema)
-        merged = _merge_catalogue_table(name, old, conform(new, schema) if name != "product_template" else new)
-        counts.append((name, store.write_counted(name, conform(merged, schema))))
-    store.write("category_rejects", cat.category_rejects(views.x.live("inv")))
-    store.write("rollup_rejects", cat.rollup_rejects(views.groups))
-    store.write("variant_rejects", cat.variant_rejects(views.members))
+    with store.all_or_nothing():
+        for name, new in catalogue_tables(views, enriched).items():
+            schema = _schema(schemas[name])
+            merged = _merge_catalogue_table(name, conform(store.read(name, schema), schema), conform(new, schema))
+            counts.append((name, store.write_counted(name, conform(merged, schema))))
+        store.write("category_rejects", cat.category_rejects(views.x.live("inv")))
+        store.write("rollup_rejects", cat.rollup_rejects(views.groups))
+        store.write("variant_rejects", cat.variant_rejects(views.members))
     return views.spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 

@@ -676,6 +676,91 @@ SELECT h.store, count(*) AS returns, CAST(coalesce(sum(p.n), 0) AS BIGINT) AS li
 FROM h LEFT JOIN p ON p.rtnum = h.rtnum GROUP BY h.store"""
 
 
+# Till lines that become order lines, in file order, and whether their item is a variant.
+_TILL_LINES = f"""
+tj AS (SELECT *, row_number() OVER () AS record FROM till_journal),
+tl AS (SELECT record, norcp, cuscode, ddate, flag, code, coalesce({_VALID_ITEM.format(c="code")}, false) AS known
+       FROM tj WHERE NOT deleted AND flag IN ('PLU', 'RTN', 'D%1'))
+"""
+
+LOAD_SALES_SQL = f"""WITH {_CATALOGUE}, {_VARIANT_IDS}, {_TILL_LINES}
+SELECT norcp AS name, first(cuscode ORDER BY record) FILTER (WHERE cuscode IS NOT NULL) AS partner_id,
+       first(ddate ORDER BY record) FILTER (WHERE ddate IS NOT NULL) AS dateorder,
+       count(*) FILTER (WHERE known AND flag = 'PLU') AS sold, count(*) FILTER (WHERE known AND flag = 'RTN') AS returned,
+       count(*) FILTER (WHERE known AND flag = 'D%1') AS discounts, count(*) FILTER (WHERE NOT known) AS rejected
+FROM tl WHERE norcp IS NOT NULL GROUP BY norcp"""
+
+BOUGHT_TOGETHER_SQL = f"""WITH {_CATALOGUE}, {_VARIANT_IDS}, {_TILL_LINES},
+v AS (SELECT vid AS id, max(rollup_id) AS product FROM nm WHERE vid IS NOT NULL GROUP BY vid),
+b AS (SELECT DISTINCT tl.norcp AS basket, v.product FROM tl JOIN v ON tl.known AND v.id = CAST(tl.code AS BIGINT)
+      WHERE tl.flag = 'PLU' AND tl.norcp IS NOT NULL),
+c AS (SELECT product, count(*) AS n FROM b GROUP BY product)
+SELECT x.product AS product_a, y.product AS product_b, count(*) AS receipts, any_value(cx.n) AS receipts_a,
+       any_value(cy.n) AS receipts_b,
+       CAST(count(*) AS DOUBLE) * (SELECT count(DISTINCT basket) FROM b) / (CAST(any_value(cx.n) AS DOUBLE) * any_value(cy.n)) AS lift
+FROM b x JOIN b y ON x.basket = y.basket AND x.product < y.product
+JOIN c cx ON cx.product = x.product JOIN c cy ON cy.product = y.product GROUP BY x.product, y.product"""
+
+SIZE_SELL_THROUGH_SQL = f"""WITH {_CATALOGUE}, {_VARIANT_IDS}, {_TILL_LINES}, {_TEMPLATE_WINNERS},
+v AS (SELECT vid AS id, max(rollup_id) AS product FROM nm WHERE vid IS NOT NULL GROUP BY vid),
+z AS (SELECT CAST(code AS BIGINT) AS id, first(size ORDER BY record) AS size FROM si2
+      WHERE {_VALID_ITEM.format(c="code")} GROUP BY 1),
+facts AS (
+  SELECT CAST(invcode AS BIGINT) AS id, qrcv AS received, 0 AS sold, 0 AS returned, 0 AS on_hand FROM rcv2
+    WHERE NOT deleted AND {_VALID_ITEM.format(c="invcode")}
+  UNION ALL SELECT CAST(code AS BIGINT), 0, CAST(flag = 'PLU' AS INT), CAST(flag = 'RTN' AS INT), 0 FROM tl WHERE known
+  UNION ALL SELECT CAST(code AS BIGINT), 0, 0, 0, qoh FROM inv WHERE NOT deleted AND qoh > 0 AND {_VALID_ITEM.format(c="code")}),
+r AS (SELECT v.product, z.size, coalesce(sum(f.received), 0) AS received, coalesce(sum(f.sold), 0) AS sold,
+             coalesce(sum(f.returned), 0) AS returned, coalesce(sum(f.on_hand), 0) AS on_hand
+      FROM v LEFT JOIN z ON z.id = v.id LEFT JOIN facts f ON f.id = v.id GROUP BY v.product, z.size)
+SELECT r.product AS product_id, w.article AS name, r.size, CAST(r.received AS DECIMAL(28,2)) AS received,
+       CAST(r.sold AS BIGINT) AS sold, CAST(r.returned AS BIGINT) AS returned, CAST(r.on_hand AS DECIMAL(28,2)) AS on_hand,
+       CASE WHEN r.received > 0 THEN CAST(r.sold - r.returned AS DOUBLE) / CAST(r.received AS DOUBLE) END AS sell_through
+FROM r LEFT JOIN tw2 w ON w.id = r.product"""
+
+STOCK_AGEING_SQL = f"""WITH {_CATALOGUE}, {_VARIANT_IDS},
+stock AS (SELECT CAST(code AS BIGINT) AS id, sum(qoh) AS held FROM inv
+          WHERE NOT deleted AND qoh > 0 AND {_VALID_ITEM.format(c="code")} GROUP BY 1),
+dated AS (SELECT ponum, min(podate) AS day FROM rcv1 WHERE NOT deleted GROUP BY ponum),
+came AS (SELECT CAST(l.invcode AS BIGINT) AS id, d.day, sum(l.qrcv) AS qty FROM rcv2 l JOIN dated d ON d.ponum = l.ponum
+         WHERE NOT l.deleted AND l.qrcv > 0 AND d.day IS NOT NULL AND {_VALID_ITEM.format(c="l.invcode")} GROUP BY 1, 2),
+spread AS (SELECT s.id, c.day, s.held, c.qty,
+                  coalesce((SELECT sum(n.qty) FROM came n WHERE n.id = c.id AND n.day > c.day), 0) AS newer
+           FROM stock s JOIN came c ON c.id = s.id),
+parts AS (SELECT id, day, least(qty, held - newer) AS quantity FROM spread WHERE held > newer
+          UNION ALL SELECT s.id, NULL, s.held - coalesce((SELECT sum(qty) FROM came c WHERE c.id = s.id), 0) FROM stock s)
+SELECT id AS product_id, day AS received, CAST(quantity AS DECIMAL(28,2)) AS quantity,
+       CAST((SELECT max(podate) FROM rcv1 WHERE NOT deleted) - day AS INT) AS age_days
+FROM parts WHERE quantity > 0"""
+
+# Moves of receipts and returns with the picking and template that they belong to.
+_MIGRATED_MOVES = """
+mv AS (SELECT CAST(trim(ponum) AS BIGINT) AS picking_id, CAST(invcode AS BIGINT) AS item, qty AS received, 0 AS returned
+       FROM rj WHERE reason IS NULL
+       UNION ALL SELECT id, CAST(invcode AS BIGINT), 0, qty FROM tg),
+pk AS (SELECT id, 'in' AS kind, podate AS day, partner_id FROM rp UNION ALL SELECT id, 'out', date, NULL FROM tp)
+"""
+
+CATEGORY_MOVEMENTS_SQL = f"""WITH {_CATALOGUE}, {_VARIANT_IDS}, {_RECEIPT_HEADERS}, {_RECEIPT_LINES}, {_RETURN_DOCS}, {_RETURN_ELEMENTS},
+{_MIGRATED_MOVES}, {_TEMPLATE_WINNERS},
+v AS (SELECT vid AS id, max(rollup_id) AS product FROM nm WHERE vid IS NOT NULL GROUP BY vid),
+r AS (SELECT strftime(pk.day, '%Y-%m') AS month, coalesce(w.category_id, 1) AS category_id, pk.kind, pk.id, mv.received, mv.returned
+      FROM mv JOIN pk ON pk.id = mv.picking_id JOIN v ON v.id = mv.item JOIN tw2 w ON w.id = v.product)
+SELECT r.month, r.category_id, any_value(c.name) AS category, count(DISTINCT r.id) FILTER (WHERE kind = 'in') AS receipts,
+       count(DISTINCT r.id) FILTER (WHERE kind = 'out') AS returns, CAST(sum(received) AS DECIMAL(28,2)) AS received,
+       CAST(sum(returned) AS DECIMAL(28,2)) AS returned
+FROM r LEFT JOIN cats c ON c.id = r.category_id GROUP BY r.month, r.category_id"""
+
+MIGRATE_ALL_SQL = f"""
+SELECT 'res_partner' AS table_name, count(*) AS row_count, 0 AS orphans FROM ({IMPORT_SUPPLIERS_SQL})
+UNION ALL SELECT 'stock_warehouse', count(*), 0 FROM ({WAREHOUSES_SQL})
+UNION ALL SELECT 'stock_location', count(*), 0 FROM ({SEED_LOCATIONS_SQL})
+UNION ALL SELECT table_name, row_count, 0 FROM ({LOAD_CATALOGUE_SQL})
+UNION ALL SELECT 'stock_picking', count(*), count(*) FILTER (WHERE partner_id NOT IN (SELECT id FROM ({IMPORT_SUPPLIERS_SQL})))
+  FROM (SELECT partner_id FROM ({RECEIPT_PICKINGS_SQL}) UNION ALL SELECT partner_id FROM ({RETURN_PICKINGS_SQL}))
+UNION ALL SELECT 'stock_move', count(*), 0 FROM (SELECT id FROM ({RECEIPT_MOVES_SQL}) UNION ALL SELECT id FROM ({RETURN_MOVES_SQL}))"""
+
+
 def oracle_queries() -> dict[str, str]:
     """Job name -> DuckDB SQL of its result."""
     return {
@@ -750,4 +835,10 @@ def oracle_queries() -> dict[str, str]:
         "full_sync": FULL_SYNC_SQL,
         "saved_query_run": SAVED_QUERY_RUN_SQL,
         "returns_per_store": RETURNS_PER_STORE_SQL,
+        "load_sales": LOAD_SALES_SQL,
+        "bought_together": BOUGHT_TOGETHER_SQL,
+        "size_sell_through": SIZE_SELL_THROUGH_SQL,
+        "stock_ageing": STOCK_AGEING_SQL,
+        "category_movements": CATEGORY_MOVEMENTS_SQL,
+        "migrate_all": MIGRATE_ALL_SQL,
     }

@@ -111,29 +111,37 @@ def _stats(pickings: DataFrame, moves: DataFrame, qty_col: str, cols: list[str])
 def _replace_documents(store: TableStore, prefix: str, pickings: DataFrame, moves: DataFrame):
     """Replace the pickings of one kind and their moves; ids stay unique across kinds.
 
-    Where a receipt and a return would share an id, the receipt keeps it.  The return
-    and its moves go to ``displaced_returns`` and ``displaced_return_moves``.
+    Where a receipt and a return would share an id, the receipt keeps it.  The return and
+    its moves wait in ``displaced_returns`` and ``displaced_return_moves``, and come back as
+    soon as no receipt has the id.
     """
-    old_p = store.read("stock_picking", PICKINGS)
-    old_m = store.read("stock_move", MOVES)
-    is_kind = F.col("name").startswith(prefix)
+    is_return = F.col("name").startswith("RET")
+    old_p, old_m = store.read("stock_picking", PICKINGS), store.read("stock_move", MOVES)
     new, new_moves = conform(pickings, PICKINGS), conform(moves, MOVES)
-    removed, others = old_p.filter(is_kind).select("id"), delete_where(old_p, is_kind)
+    replaced = F.col("name").startswith(prefix)
+    kept = delete_where(old_p, replaced)
     if prefix == "RET":
-        displaced = new.join(others.select("id"), "id", "left_semi")
-        displaced_moves = new_moves.join(displaced.select(F.col("id").alias("picking_id")), "picking_id", "left_semi")
-        new = new.join(others.select("id"), "id", "left_anti")
-        new_moves = new_moves.join(displaced.select(F.col("id").alias("picking_id")), "picking_id", "left_anti")
+        waiting, waiting_moves = new, new_moves
     else:
-        displaced = others.filter(F.col("name").startswith("RET")).join(new.select("id"), "id", "left_semi")
-        displaced_moves = old_m.join(displaced.select(F.col("id").alias("picking_id")), "picking_id", "left_semi")
-        others = others.join(displaced.select("id"), "id", "left_anti")
-        removed = removed.union(displaced.select("id"))
-    store.write("displaced_returns", conform(displaced, PICKINGS))
-    store.write("displaced_return_moves", conform(displaced_moves, MOVES))
-    written_p = store.write("stock_picking", conform(others.unionByName(conform(new, PICKINGS)), PICKINGS))
-    written_m = store.write("stock_move", conform(replace_children(old_m, conform(new_moves, MOVES), removed, "picking_id"), MOVES))
-    return written_p, written_m
+        waiting = kept.filter(is_return).unionByName(store.read("displaced_returns", PICKINGS))
+        kept = delete_where(kept, is_return)
+        waiting_moves = (old_m.join(_parents(old_p.filter(is_return)), "picking_id", "left_semi").select(*new_moves.columns)
+                         .unionByName(store.read("displaced_return_moves", MOVES)))
+    kept_moves = old_m.join(_parents(old_p.filter(replaced | is_return)), "picking_id", "left_anti").select(*new_moves.columns)
+    if prefix != "RET":
+        kept, kept_moves = kept.unionByName(new), kept_moves.unionByName(new_moves)
+    taken = _parents(kept)
+    displaced = store.write("displaced_returns", waiting.join(taken, waiting["id"] == taken["picking_id"], "left_semi"))
+    gone = _parents(displaced)
+    store.write("displaced_return_moves", waiting_moves.join(gone, "picking_id", "left_semi").select(*new_moves.columns))
+    returns = waiting.join(gone, waiting["id"] == gone["picking_id"], "left_anti")
+    return_moves = waiting_moves.join(gone, "picking_id", "left_anti").select(*new_moves.columns)
+    return (store.write("stock_picking", kept.unionByName(returns)),
+            store.write("stock_move", kept_moves.unionByName(return_moves)))
+
+
+def _parents(pickings: DataFrame) -> DataFrame:
+    return pickings.select(F.col("id").alias("picking_id"))
 
 
 def _write_next_picking_id(views: RunViews, store: TableStore) -> None:
@@ -146,26 +154,28 @@ def load_receipts_into(views: RunViews, store: TableStore) -> DataFrame:
     """Replace the receipt pickings and their moves in ``store``; returns stay.
 
     Rejected lines go to ``receipt_line_rejects``; the next free picking id
-    goes to ``picking_sequence``.  Rerunning gives the same tables.
+    goes to ``picking_sequence``.  All tables change together, and rerunning gives the same ones.
     """
     cfg = views.cfg
     views.pin_catalogue()
-    written_p, written_m = _replace_documents(store, cfg.receipt_prefix, views.receipt_pickings, views.receipt_moves)
-    store.write("receipt_line_rejects", views.receipt_line_rejects)
-    store.write("receipt_header_rejects", views.receipt_header_rejects)
-    _write_next_picking_id(views, store)
+    with store.all_or_nothing():
+        written_p, written_m = _replace_documents(store, cfg.receipt_prefix, views.receipt_pickings, views.receipt_moves)
+        store.write("receipt_line_rejects", views.receipt_line_rejects)
+        store.write("receipt_header_rejects", views.receipt_header_rejects)
+        _write_next_picking_id(views, store)
     mine = written_p.filter(F.col("name").startswith(cfg.receipt_prefix))
     return _stats(mine, written_m, "product_qty", ["id", "name", "partner_id", "scheduled_date"])
 
 
 def load_returns_into(views: RunViews, store: TableStore) -> DataFrame:
-    """Replace the return pickings (names starting RET) and their moves in ``store``."""
+    """Replace the return pickings (names starting RET) and their moves in ``store``, all tables together."""
     views.pin_catalogue().pin("receipt_pickings")
-    written_p, written_m = _replace_documents(store, "RET", views.return_pickings, views.return_moves)
-    store.write("return_rejects", views.return_rejects)
-    store.write("return_reject_lines", views.return_reject_lines)
-    store.write("return_line_rejects", views.return_line_rejects)
-    _write_next_picking_id(views, store)
+    with store.all_or_nothing():
+        written_p, written_m = _replace_documents(store, "RET", views.return_pickings, views.return_moves)
+        store.write("return_rejects", views.return_rejects)
+        store.write("return_reject_lines", views.return_reject_lines)
+        store.write("return_line_rejects", views.return_line_rejects)
+        _write_next_picking_id(views, store)
     mine = written_p.filter(F.col("name").startswith("RET"))
     return _stats(mine, written_m, "product_uom_qty", ["id", "name", "location_dest_id", "scheduled_date"])
 
@@ -177,14 +187,15 @@ def reset_stock_documents_into(views: RunViews, store: TableStore) -> DataFrame:
         "receipt_pickings": views.receipt_pickings, "receipt_moves": views.receipt_moves,
         "return_pickings": views.return_pickings, "return_moves": views.return_moves,
     }
-    store.write("stock_picking", views.pickings)
-    store.write("stock_move", views.moves)
-    store.write("receipt_line_rejects", views.receipt_line_rejects)
-    store.write("receipt_header_rejects", views.receipt_header_rejects)
-    store.write("return_rejects", views.return_rejects)
-    store.write("return_reject_lines", views.return_reject_lines)
-    store.write("return_line_rejects", views.return_line_rejects)
-    _write_next_picking_id(views, store)
+    with store.all_or_nothing():
+        store.write("stock_picking", views.pickings)
+        store.write("stock_move", views.moves)
+        store.write("receipt_line_rejects", views.receipt_line_rejects)
+        store.write("receipt_header_rejects", views.receipt_header_rejects)
+        store.write("return_rejects", views.return_rejects)
+        store.write("return_reject_lines", views.return_reject_lines)
+        store.write("return_line_rejects", views.return_line_rejects)
+        _write_next_picking_id(views, store)
     p, m = store.read("stock_picking"), store.read("stock_move")
     is_ret = F.col("name").startswith("RET")
     counts = {
@@ -200,25 +211,26 @@ def full_sync_into(views: RunViews, store: TableStore) -> DataFrame:
     """Catalogue load, then the received-stock flow into partners, pickings, moves and quants."""
     cfg = views.cfg
     catalogue_counts = load_catalogue_into(views, store)
-    variant_ids = store.read("product_product").select("id")
-    partners = store.read("res_partner") if store.exists("res_partner") else views.x.table("res_partner")
-    store.write("res_partner", rec.placeholder_partners(views.received_headers, partners, cfg))
-    old_p = store.read("stock_picking", PICKINGS)
-    # New names go on above the highest stored id; stored pickings keep theirs.
-    taken = old_p.agg(F.max("id")).first()[0] or 0
-    matched = views.matched_pickings.withColumn("id", F.col("id") + F.lit(max(0, taken + 1 - cfg.matched_picking_base)))
-    found = upsert(conform(old_p, PICKINGS), conform(matched, PICKINGS).withColumn("_pp", F.col("partner_id")),
-                   ["name"], ["id"], {"partner_id": "_pp"}, updates_to_new=False).drop("_pp")
-    pickings = store.write("stock_picking", conform(found, PICKINGS))
-    by_name = pickings.select("id", "name")
-    matched_ids = by_name.join(matched.select("name"), "name", "left_semi").select("id")
-    old_m = store.read("stock_move", MOVES)
-    kept = old_m.join(matched_ids.withColumnRenamed("id", "picking_id"), "picking_id", "left_anti").agg(F.max("id")).first()[0] or 0
-    moves, rejects = rec.received_moves(views.received_headers, views.x.live("rcv2"), by_name, variant_ids,
-                                        max(cfg.received_move_base, kept + 1), cfg)
-    store.write("stock_move", conform(replace_children(old_m, conform(moves, MOVES), matched_ids, "picking_id"), MOVES))
-    store.write("received_line_rejects", rejects)
-    store.write("stock_quant", conform(rec.stock_quants(views.received_headers, views.x.live("rcv2"), variant_ids, cfg), QUANTS))
+    with store.all_or_nothing():
+        variant_ids = store.read("product_product").select("id")
+        partners = store.read("res_partner") if store.exists("res_partner") else views.x.table("res_partner")
+        store.write("res_partner", rec.placeholder_partners(views.received_headers, partners, cfg))
+        old_p = store.read("stock_picking", PICKINGS)
+        # New names go on above the highest stored id; stored pickings keep theirs.
+        taken = old_p.agg(F.max("id")).first()[0] or 0
+        matched = views.matched_pickings.withColumn("id", F.col("id") + F.lit(max(0, taken + 1 - cfg.matched_picking_base)))
+        found = upsert(conform(old_p, PICKINGS), conform(matched, PICKINGS).withColumn("_pp", F.col("partner_id")),
+                       ["name"], ["id"], {"partner_id": "_pp"}, updates_to_new=False).drop("_pp")
+        pickings = store.write("stock_picking", conform(found, PICKINGS))
+        by_name = pickings.select("id", "name")
+        matched_ids = by_name.join(matched.select("name"), "name", "left_semi").select("id")
+        old_m = store.read("stock_move", MOVES)
+        kept = old_m.join(matched_ids.withColumnRenamed("id", "picking_id"), "picking_id", "left_anti").agg(F.max("id")).first()[0] or 0
+        moves, rejects = rec.received_moves(views.received_headers, views.x.live("rcv2"), by_name, variant_ids,
+                                            max(cfg.received_move_base, kept + 1), cfg)
+        store.write("stock_move", conform(replace_children(old_m, conform(moves, MOVES), matched_ids, "picking_id"), MOVES))
+        store.write("received_line_rejects", rejects)
+        store.write("stock_quant", conform(rec.stock_quants(views.received_headers, views.x.live("rcv2"), variant_ids, cfg), QUANTS))
     rows = [tuple(r) for r in catalogue_counts.collect()]
     rows += [(t, store.read(t).count()) for t in ("res_partner", "stock_picking", "stock_move", "stock_quant")]
     return views.spark.createDataFrame(rows, "table_name string, row_count bigint")

@@ -115,6 +115,10 @@ class Extracts:
             self._cache[name] = df
         return self._cache[name]
 
+    def replace(self, name: str, rows: DataFrame) -> None:
+        """Take ``rows`` (with ``record``) for an extract instead of its file."""
+        self._cache[name] = rows
+
     def live(self, name: str) -> DataFrame:
         """Records without the deletion mark."""
         return live(self.scan(name))

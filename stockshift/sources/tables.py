@@ -2,16 +2,21 @@
 
 Plain Parquet folders cannot be merged into in place, and Spark will not
 overwrite a table it is reading.  Each write therefore goes to a new version
-folder ``<root>/<table>/v00001, v00002, ...`` and a read takes the newest
-version that finished (Spark's ``_SUCCESS`` marker).  A write that died half
-way leaves a version without the marker, which reads ignore, so a rerun after
-a stop starts from the last complete state.  Nothing here deletes files.
+folder ``<root>/<table>/v00001, v00002, ...``.  A commit record, one small file
+in ``<root>/_commits``, names the current version of every table, and reads go by
+the newest record.  Writes inside ``all_or_nothing`` share one record, so their
+tables change together.  A run that stops before the record is written leaves
+versions that no record names: a rerun starts from the last committed state.
+One run at a time may write to a store.  Nothing here deletes files.
 """
 
 from __future__ import annotations
 
+import json
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -56,42 +61,91 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._open: dict[str, int] | None = None  # versions written since ``all_or_nothing`` began
 
     @classmethod
     def fresh(cls, spark: SparkSession, label: str) -> "TableStore":
         """A new, empty store below the session's checkpoint folder."""
         return cls(spark, f"{checkpoint_root(spark)}/stockshift-runs/{label}-{uuid.uuid4().hex}")
 
-    def _versions(self, name: str) -> list[tuple[int, bool]]:
-        fs, p = _fs(self.spark, f"{self.root}/{name}")
-        if not fs.exists(p):
-            return []
-        out = []
-        for st in fs.listStatus(p):
-            n = st.getPath().getName()
-            if st.isDirectory() and n.startswith("v") and n[1:].isdigit():
-                done = fs.exists(self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))
-                out.append((int(n[1:]), bool(done)))
-        return sorted(out)
+    def _numbers(self, folder: str, prefix: str) -> list[int]:
+        fs, p = _fs(self.spark, f"{self.root}/{folder}")
+        names = [st.getPath().getName() for st in fs.listStatus(p)] if fs.exists(p) else []
+        return sorted(int(n[len(prefix):]) for n in names if n.startswith(prefix) and n[len(prefix):].isdigit())
+
+    def _committed(self) -> dict[str, int]:
+        """Table versions that the newest commit record names."""
+        numbers = self._numbers("_commits", "c")
+        if not numbers:
+            return self._unrecorded()
+        fs, p = _fs(self.spark, f"{self.root}/_commits/c{numbers[-1]:08d}")
+        stream = fs.open(p)
+        try:
+            return json.loads(self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+        finally:
+            stream.close()
+
+    def _unrecorded(self) -> dict[str, int]:
+        """The newest finished version of each table in a store that has no commit records yet."""
+        fs, root = _fs(self.spark, self.root)
+        names = [st.getPath().getName() for st in fs.listStatus(root) if st.isDirectory()] if fs.exists(root) else []
+        done = {name: [n for n in self._numbers(name, "v") if path_exists(self.spark, f"{self.root}/{name}/v{n:05d}/_SUCCESS")] for name in names}
+        return {name: versions[-1] for name, versions in done.items() if versions}
+
+    def _commit(self, versions: dict[str, int]) -> None:
+        """Make ``versions`` current, all at once: the record appears under its name only when it is whole."""
+        number = (self._numbers("_commits", "c") or [0])[-1] + 1
+        fs, draft = _fs(self.spark, f"{self.root}/_commits/draft-{uuid.uuid4().hex}")
+        stream = fs.create(draft)
+        stream.write(bytearray(json.dumps(self._committed() | versions).encode()))
+        stream.close()
+        _, record = _fs(self.spark, f"{self.root}/_commits/c{number:08d}")
+        if fs.exists(record) or not fs.rename(draft, record):
+            raise RuntimeError(f"another run has written to {self.root}")
+
+    @contextmanager
+    def all_or_nothing(self) -> Iterator["TableStore"]:
+        """Tables written inside become current together at the end, or not at all if it stops before.
+
+        Reads inside see what was written inside.  A block within a block belongs to the outer one.
+        """
+        if self._open is not None:
+            yield self
+            return
+        if not self._numbers("_commits", "c"):
+            self._commit({})  # from here on, unfinished work doesn't count
+        self._open = {}
+        try:
+            yield self
+            if self._open:
+                self._commit(self._open)
+        finally:
+            self._open = None
+
+    def tables(self) -> list[str]:
+        return sorted(self._committed() | (self._open or {}))
 
     def exists(self, name: str) -> bool:
-        return any(done for _, done in self._versions(name))
+        return name in self.tables()
 
-    def read(self, name: str, schema: StructType | None = None) -> DataFrame:
-        """Newest complete version; an empty frame of ``schema`` when there is none."""
-        done = [v for v, ok in self._versions(name) if ok]
-        if not done:
+    def read(self, name: str, schema: StructType | str | None = None) -> DataFrame:
+        """The current version; an empty frame of ``schema`` when there is none."""
+        version = (self._committed() | (self._open or {})).get(name)
+        if version is None:
             if schema is None:
-                raise FileNotFoundError(f"table {name} has no complete version under {self.root}")
+                raise FileNotFoundError(f"there is no table {name} under {self.root}")
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.parquet(f"{self.root}/{name}/v{done[-1]:05d}")
+        return self.spark.read.parquet(f"{self.root}/{name}/v{version:05d}")
 
     def write(self, name: str, df: DataFrame) -> DataFrame:
-        """Write ``df`` as the next version and return the committed rows."""
-        versions = self._versions(name)
-        nxt = (versions[-1][0] + 1) if versions else 1
-        path = f"{self.root}/{name}/v{nxt:05d}"
+        """Write ``df`` as the next version and return its rows."""
+        version = (self._numbers(name, "v") or [0])[-1] + 1
+        path = f"{self.root}/{name}/v{version:05d}"
         df.write.mode("errorifexists").parquet(path)
+        if self._open is None:
+            self._commit({name: version})
+        else:
+            self._open[name] = version
         return self.spark.read.parquet(path)
 
     def write_observed(self, name: str, df: DataFrame, metrics: dict) -> dict:
@@ -107,6 +161,3 @@ class TableStore:
         from pyspark.sql import functions as F
 
         return int(self.write_observed(name, df, {"rows": F.count(F.lit(1))})["rows"])
-
-    def count(self, name: str) -> int:
-        return self.read(name).count() if self.exists(name) else 0

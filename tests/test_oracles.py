@@ -2,10 +2,10 @@
 
 import pytest
 
-from stockshift.plans import catalogue, masterdata, oracles, reports, sources, stock, streams
+from stockshift.plans import catalogue, masterdata, migration, oracles, reports, sales, sources, stock, streams
 from tests.helpers import ALL_TABLES, duck_rows, norm_rows
 
-MODULES = (catalogue, masterdata, reports, sources, stock, streams)
+MODULES = (catalogue, masterdata, reports, sales, migration, sources, stock, streams)
 
 
 def _job(name):
