@@ -16,7 +16,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from stockshift.llm.tables import is_document, saved, same_document, text_key
+from stockshift.llm.tables import is_document, saved, text_key
+
+
+PIECE = 4096
 
 
 class Part(NamedTuple):
@@ -53,11 +56,12 @@ def find_parts(docs: DataFrame) -> DataFrame:
         pattern = F.lit(part.pattern)
         whole = F.regexp_extract_all("text", pattern, F.lit(0))
         counted = F.regexp_extract_all("text", pattern, F.lit(part.group)) if part.group else whole
-        gaps = F.split("text", part.pattern, -1)
-        rows = F.transform(whole, lambda m, i: F.struct(
-            F.lit(rank).alias("rank"), i.alias("nth"), F.length(F.get(gaps, i)).alias("gap"),
-            F.length(m).alias("size"), F.length(F.get(counted, i)).alias("counted")))
-        return F.when(F.col("text").rlike(part.pattern), rows)
+        # Put side by side first: what a lambda takes from outside is computed again for each match.
+        cut = F.arrays_zip(whole, counted, F.split("text", part.pattern, -1)).cast("array<struct<whole:string,counted:string,gap:string>>")
+        rows = F.transform(cut, lambda m, i: F.struct(
+            F.lit(rank).alias("rank"), i.alias("nth"), F.length(m["gap"]).alias("gap"),
+            F.length(m["whole"]).alias("size"), F.length(m["counted"]).alias("counted")))
+        return F.when(F.col("text").rlike(part.pattern), F.filter(rows, lambda m: m["size"].isNotNull()))
 
     found = docs.select("doc_id", text_key(F.col("text")).alias("text_key"), F.explode(F.array(*[
         pieces(i, p) for i, p in enumerate(PARTS)])).alias("kind_rows"))
@@ -95,29 +99,52 @@ def linked_parts(parts: DataFrame, reach: int = 300) -> DataFrame:
     return parts.filter("strong").unionByName(linked)
 
 
+def _reported(docs: DataFrame, reach: int) -> DataFrame:
+    return linked_parts(saved(find_parts(docs), "credential-parts"), reach)
+
+
 def find_secrets(docs: DataFrame, reach: int = 300) -> DataFrame:
     """One row per document that holds a secret: doc_id, text_key, spans.
 
     ``spans`` is an array of (start, rank, kind, strong, end), by start and then kind.
     Missing and empty texts hold none.
     """
-    parts = linked_parts(saved(find_parts(docs), "credential-parts"), reach)
-    return parts.groupBy("doc_id", "text_key").agg(
+    return _reported(docs, reach).groupBy("doc_id", "text_key").agg(
         F.array_sort(F.collect_list(F.struct("start", "rank", "kind", "strong", "end"))).alias("spans"))
 
 
+def _masked(piece: Column, cuts: Column, mask: str) -> Column:
+    """``piece`` without the characters of ``cuts`` (begin, end, opens), and with a mask where one opens."""
+    place = lambda begin, end: F.substring(piece, begin + 1, end - begin)
+    done = F.aggregate(
+        cuts, F.struct(F.lit("").alias("text"), F.lit(0).alias("at")),
+        lambda so_far, c: F.struct(F.concat(so_far["text"], place(so_far["at"], c["begin"]), F.when(c["opens"], mask).otherwise("")).alias("text"), c["end"].alias("at")),
+        lambda so_far: F.concat(so_far["text"], place(so_far["at"], F.length(piece))))
+    return F.coalesce(done, piece)
+
+
 def redact(docs: DataFrame, mask: str = "[SECRET]", reach: int = 300) -> DataFrame:
     """``docs`` with every reported span replaced by ``mask``; rows, other columns and clean texts stay.
 
-    Overlapping spans become one mask.
+    Overlapping spans become one mask.  Texts with secrets are cut into pieces of
+    ``PIECE`` characters, so the time grows with their length and not with its square.
     """
-    found = find_secrets(docs, reach)
-    text = docs["text"]
-    done = F.aggregate(
-        found["spans"], F.struct(F.lit("").alias("text"), F.lit(0).cast("long").alias("at")),
-        lambda so_far, s: F.when(s["start"] >= so_far["at"], F.struct(
-            F.concat(so_far["text"], F.substring(text, so_far["at"].cast("int") + 1, (s["start"] - so_far["at"]).cast("int")), F.lit(mask)).alias("text"),
-            s["end"].alias("at"))).otherwise(F.struct(so_far["text"].alias("text"), F.greatest(so_far["at"], s["end"]).alias("at"))),
-        lambda so_far: F.concat(so_far["text"], F.substring(text, so_far["at"].cast("int") + 1, F.length(text))))
-    return docs.join(found, is_document(docs, found), "left").select(
-        *[F.coalesce(done, text).alias("text") if c == "text" else docs[c] for c in docs.columns])
+    key, cut = ["doc_id", "text_key"], ["begin", "end", "opens"]
+    earlier = Window.partitionBy(*key).orderBy("start", "end").rowsBetween(Window.unboundedPreceding, -1)
+    spans = _reported(docs, reach).withColumn("hidden", F.coalesce(F.max("end").over(earlier), F.lit(0)))
+    bare = spans.select(*key, F.greatest("start", "hidden").alias("start"), "end", (F.col("start") >= F.col("hidden")).alias("opens")).filter("start < end")
+    parts = bare.withColumn("piece", F.explode(F.sequence(F.floor(F.col("start") / PIECE), F.floor((F.col("end") - 1) / PIECE))))
+    base = F.col("piece") * PIECE
+    parts = parts.select(*key, "piece", F.greatest(F.col("start") - base, F.lit(0)).cast("int").alias("begin"),
+                         F.least(F.col("end") - base, F.lit(PIECE)).cast("int").alias("end"), (F.col("opens") & (F.col("start") >= base)).alias("opens"))
+    cuts = saved(parts.groupBy(*key, "piece").agg(F.array_sort(F.collect_list(F.struct(*cut))).alias("cuts")), "credential-cuts")
+
+    touched = cuts.select(*key).distinct()
+    texts = docs.join(touched, is_document(docs, touched)).select(touched["doc_id"], touched["text_key"], docs["text"]).dropDuplicates(key)
+    pieces = texts.select(*key, F.posexplode(F.regexp_extract_all("text", F.lit(f"(?s).{{1,{PIECE}}}"), F.lit(0))).alias("piece", "text"))
+    marks = cuts.select(F.col("doc_id").alias("in_doc"), F.col("text_key").alias("in_text"), F.col("piece").alias("in_piece"), "cuts")
+    same = F.col("doc_id").eqNullSafe(F.col("in_doc")) & (F.col("text_key") == F.col("in_text")) & (F.col("piece") == F.col("in_piece"))
+    done = pieces.join(marks, same, "left").select(*key, F.struct("piece", _masked(F.col("text"), F.col("cuts"), mask).alias("text")).alias("p"))
+    whole = F.array_join(F.transform(F.array_sort(F.collect_list("p")), lambda p: p["text"]), "")
+    new = saved(done.groupBy(*key).agg(whole.alias("new")), "redacted-texts")
+    return docs.join(new, is_document(docs, new), "left").select(*[F.coalesce(new["new"], docs[c]).alias(c) if c == "text" else docs[c] for c in docs.columns])

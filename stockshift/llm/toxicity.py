@@ -12,6 +12,7 @@ never in clean ones.
 
 from __future__ import annotations
 
+import logging
 from typing import NamedTuple
 
 import numpy as np
@@ -142,6 +143,8 @@ def fit_chain_model(texts: list[str], toxic: list[int], rounds: int = 25) -> Cha
     if not texts or not any(toxic):
         return ChainModel(weights, -12.0, change)
     buf, starts, ends, owner = _tokens(texts)
+    if not len(starts):
+        return ChainModel(weights, -12.0, change)
     features = _features(buf, starts, ends)
     bad = np.asarray(toxic, bool)
     telling = _telling_features(features[2:], owner, bad)
@@ -171,22 +174,24 @@ def fit_chain_model(texts: list[str], toxic: list[int], rounds: int = 25) -> Cha
 def fit_from_labels(docs: DataFrame, labels: DataFrame, max_texts: int = 700, max_characters: int = 1_500_000) -> ChainModel:
     """Fit on a bounded sample of labelled documents.
 
-    ``labels`` has doc_id and toxic (0 or 1).  The sample holds at most ``max_texts``
-    toxic and as many clean texts, those with the lowest hash of their id.  If a kind has
-    more than ``max_characters`` in all, its longest texts are left out.  The bounds concern
-    training only; scores cover whole texts.  Toxic labels without any text to learn from
-    are an error, because the model would let every toxic text pass.
+    ``labels`` has doc_id and toxic (0 or 1); those without a text don't count.  The sample
+    holds at most ``max_texts`` toxic and as many clean texts, those with the lowest hash of
+    their id.  If a kind has more than ``max_characters`` in all, its longest texts are left
+    out, but never the shortest one, which is cut instead.  The bounds concern training
+    only; scores cover whole texts.  Without a toxic text, every score is near 0.
     """
+    order, texts = F.xxhash64("doc_id"), docs.filter("text is not null").select("doc_id", "text")
     marked = labels.filter("toxic is not null and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    order = F.xxhash64("doc_id")
-    chosen = marked.filter("toxic = 1").orderBy(order).limit(2 * max_texts).union(marked.filter("toxic = 0").orderBy(order).limit(2 * max_texts))
-    known = docs.select("doc_id", "text").join(chosen, "doc_id").withColumn("size", F.length("text"))
+    marked = marked.join(texts.select("doc_id"), "doc_id", "left_semi")
+    chosen = marked.filter("toxic = 1").orderBy(order).limit(max_texts).union(marked.filter("toxic = 0").orderBy(order).limit(max_texts))
+    known = texts.join(chosen, "doc_id").withColumn("size", F.length("text"))
     kind = Window.partitionBy("toxic")
     some = known.withColumn("nth", F.row_number().over(kind.orderBy(order, "text"))).filter(F.col("nth") <= max_texts)
     upto = kind.orderBy("size", "nth").rowsBetween(Window.unboundedPreceding, 0)
-    rows = some.withColumn("total", F.sum("size").over(upto)).filter(F.col("total") <= max_characters).orderBy("toxic", "nth").select("text", "toxic").collect()
-    if not any(r.toxic for r in rows) and not marked.filter("toxic = 1").isEmpty() and not docs.isEmpty():
-        raise ValueError(f"no text labelled toxic is among the documents and within {max_characters} characters")
+    fits = (F.col("total") <= max_characters) | (F.col("total") == F.col("size"))
+    rows = some.withColumn("total", F.sum("size").over(upto)).filter(fits).orderBy("toxic", "nth").select(F.substring("text", 1, max_characters).alias("text"), "toxic").collect()
+    if not any(r.toxic for r in rows):
+        logging.getLogger(__name__).warning("no document is labelled toxic, so none will be found toxic")
     return fit_chain_model([r.text for r in rows], [int(r.toxic) for r in rows])
 
 
