@@ -8,7 +8,7 @@ revisit record without a body.
 
 The parts of a record may lie in any files of the archive.  Reading groups them by origin,
 orders them by number, verifies the total length, and then takes the framing off.  Records
-in one piece, usually nearly all, are not shuffled.
+in one piece, usually nearly all, are neither shuffled nor copied; the files are read twice instead.
 """
 
 from __future__ import annotations
@@ -128,13 +128,16 @@ def http_payload(block: bytes) -> tuple[bytes | None, int | None]:
     return block[at:], length
 
 
-def _records(data: bytes) -> Iterator[tuple]:
-    """Rows of ``_RECORD`` for every record of a file; a body is a payload unless the record is segmented."""
+def _records(data: bytes, segmented: bool) -> Iterator[tuple]:
+    """Rows of ``_RECORD`` for the records of a file that are segmented, or for all others, whose bodies are payloads."""
     at = 0
     while (at := data.find(b"WARC/", at)) >= 0:
         fields, begin = _head(data, at)
         at = begin + int(fields.get("content-length", 0))
-        block, number = data[begin:at], fields.get("warc-segment-number")
+        number = fields.get("warc-segment-number")
+        if bool(number) != segmented:
+            continue
+        block = data[begin:at]
         body, length = (block, None) if number else http_payload(block)
         if fields.get("warc-type") == "revisit":
             body = None
@@ -156,19 +159,23 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     types = (pa.string(),) * 5 + (pa.int64(), pa.int32(), pa.string(), pa.int64(), pa.binary())
     names = [column.split()[0] for column in _RECORD.split(", ")]
 
-    def parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        batch_of = lambda rows: pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
-        for batch in batches:
-            for content in batch["content"]:
-                rows, size = [], 0
-                for row in _records(content.as_py()):
-                    rows.append(row)
-                    size += len(row[-1] or b"") + 200
-                    if size >= _BATCH_BYTES:
+    def records(segmented: bool) -> DataFrame:
+        def parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            batch_of = lambda rows: pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
+            for batch in batches:
+                for content in batch["content"]:
+                    rows, size = [], 0
+                    for row in _records(content.as_py(), segmented):
+                        rows.append(row)
+                        size += len(row[-1] or b"") + 200
+                        if size >= _BATCH_BYTES:
+                            yield batch_of(rows)
+                            rows, size = [], 0
+                    if rows:
                         yield batch_of(rows)
-                        rows, size = [], 0
-                if rows:
-                    yield batch_of(rows)
+
+        files = spark.read.format("binaryFile").load(path).filter("length > 0").select("content")
+        return files.mapInArrow(parsed, _RECORD)
 
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -179,10 +186,9 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
                 new = [pa.array([payload], pa.binary()), pa.array([None if payload is None else len(payload)], pa.int64())]
                 yield pa.RecordBatch.from_arrays([*one.columns[:-2], *new], one.schema.names)
 
-    files = spark.read.format("binaryFile").load(path).filter("length > 0").select("content")
-    rows = saved(files.mapInArrow(parsed, _RECORD), "archive-records")
+    rows = saved(records(segmented=True), "record-segments")
     told = ["record_id", "record_type", "target_uri", "refers_to", "payload_digest"]
-    whole = rows.filter("number is null").select(*told, F.col("body").alias("payload"), "payload_bytes")
+    whole = records(segmented=False).select(*told, F.col("body").alias("payload"), "payload_bytes")
     parts = (rows.filter("record_type = 'continuation'").groupBy(F.col("origin").alias("record_id"))
              .agg(F.array_sort(F.collect_set(F.struct("number", "total_length", "body"))).alias("parts")))
     first = rows.filter("number = 1").join(parts, "record_id", "left")

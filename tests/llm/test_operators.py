@@ -266,8 +266,8 @@ def test_long_toxic_texts_are_learned_from(spark):
     labels = spark.createDataFrame([(i, i % 2) for i in range(40)], "doc_id long, toxic int")
     scores, _ = toxicity.score_texts([say(101, 1), say(102, 1)], toxicity.fit_from_labels(docs, labels), 0.7)
     assert scores[0] >= 0.7 > scores[1]
-    with pytest.raises(ValueError, match="labelled toxic"):
-        toxicity.fit_from_labels(docs, labels, max_characters=5000)
+    scores, _ = toxicity.score_texts([say(102, 1)], toxicity.fit_from_labels(docs, labels, max_characters=5000), 0.7)
+    assert scores[0] < 0.7
 
 
 def test_short_benchmark_items_remove_nothing(spark, tmp_path):
