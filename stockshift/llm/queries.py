@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockshift.llm import credentials, decontaminate, lexical, neighbours, packing, repeats, sharding, simhash, token_files, toxicity, url_filter, warc
+from stockshift.llm.tables import same_document
 from stockshift.llm.tokens import tokenizer_path
 from stockshift.sources.tables import checkpoint_root
 
@@ -76,7 +77,7 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     found = credentials.find_secrets(docs)
     keyed = docs.select("doc_id", credentials.text_key(F.col("text")).alias("text_key"))
     spans = F.coalesce("spans", F.array().cast(found.schema["spans"].dataType))
-    rows = keyed.join(found, credentials.same_document(keyed, found), "left").select(keyed["doc_id"], spans.alias("spans"))
+    rows = keyed.join(found, same_document(keyed, found), "left").select(keyed["doc_id"], spans.alias("spans"))
     strong = F.filter("spans", lambda s: s["strong"])
     listed = lambda some: F.array_join(F.transform(some, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
     count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
