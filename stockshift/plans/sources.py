@@ -16,6 +16,7 @@ from stockshift.plans import reports as report_jobs
 from stockshift.plans.views import RunViews
 from stockshift.sinks import export
 from stockshift.sources import images
+from stockshift.sources.extracts import EXTRACT_SCHEMAS
 from stockshift.sources.tables import TableStore
 
 INV_COLUMNS = ("record", "code", "desc1", "mclscode", "sellprc", "costprc", "lqoh", "qoh")
@@ -91,7 +92,7 @@ def register_views(spark: SparkSession, data_dir: str, names=None) -> None:
     """Temporary views of the extract and ERP tables under their own names."""
     v = RunViews(spark, data_dir)
     for n in names or ("inv", "sup", "rcv1", "rcv2", "retst1", "retst2", "res_partner", "stock_location"):
-        v.x.table(n).createOrReplaceTempView(n)
+        (v.x.scan(n).drop("record") if n in EXTRACT_SCHEMAS else v.x.table(n)).createOrReplaceTempView(n)
 
 
 def saved_query(name: str) -> str:

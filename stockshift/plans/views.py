@@ -26,7 +26,7 @@ from stockshift.sources.tables import TableStore, checkpoint_root
 
 
 class RunViews:
-    def __init__(self, spark: SparkSession, data_dir: str, cfg: SiteConfig = DEFAULT_CONFIG, fmt: str = "parquet"):
+    def __init__(self, spark: SparkSession, data_dir: str, cfg: SiteConfig = DEFAULT_CONFIG, fmt: str | None = None):
         checkpoint_root(spark)
         self.spark = spark
         self.cfg = cfg

@@ -6,8 +6,8 @@ plans ranges of records; each task seeks to its range and decodes it into an
 Arrow batch.  One large file is therefore read by many tasks in parallel.
 
 Field types C (text), N (number), F (float), D (date) and L (logical) are
-supported.  Text loses its trailing padding, blank numbers, dates and texts
-read as NULL, and any other field type is refused with an error.  Every row
+supported.  Text loses its trailing padding, so blank text is empty.  Blank numbers
+and dates read as NULL, and any other field type is refused with an error.  Every row
 carries ``deleted`` (the deletion mark) and ``record`` (1-based position in
 the table: files by name, records as stored, deleted ones counted).
 """
@@ -111,8 +111,7 @@ class _Range(InputPartition):
 def _decode(raw: bytes, ftype: str, fdec: int, encoding: str, dtype):
     text = raw.decode(encoding)
     if ftype == "C":
-        text = text.rstrip(" \x00")
-        return text if text.strip(" ") != "" else None
+        return text.rstrip(" \x00")
     s = text.strip(" \x00")
     if s == "" or set(s) <= {"*", "?"} or (ftype == "D" and not s.strip("0")):
         return None

@@ -85,10 +85,11 @@ class Extracts:
     """One folder of extract tables and ERP tables.
 
     ``fmt`` is ``"parquet"`` (``<name>.parquet``) or ``"dbf"``
-    (``<NAME>.DBF``, read with the dBase data source).
+    (``<NAME>.DBF``, read with the dBase data source).  Without it, an extract that has no
+    Parquet file is read from its dBase file.  Both give the same columns and types.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, fmt: str = "parquet", encoding: str = "iso-8859-1"):
+    def __init__(self, spark: SparkSession, data_dir: str, fmt: str | None = None, encoding: str = "iso-8859-1"):
         self.spark = spark
         self.data_dir = data_dir.rstrip("/")
         self.fmt = fmt
@@ -96,9 +97,12 @@ class Extracts:
         self._cache: dict[str, DataFrame] = {}
 
     def path(self, name: str) -> str:
-        if self.fmt == "dbf":
-            return f"{self.data_dir}/{name.upper()}.DBF"
-        return f"{self.data_dir}/{name}.parquet"
+        from stockshift.sources.tables import path_exists
+
+        parquet, dbf = f"{self.data_dir}/{name}.parquet", f"{self.data_dir}/{name.upper()}.DBF"
+        if self.fmt:
+            return dbf if self.fmt == "dbf" else parquet
+        return dbf if not path_exists(self.spark, parquet) and path_exists(self.spark, dbf) else parquet
 
     def exists(self, name: str) -> bool:
         from stockshift.sources.tables import path_exists
@@ -108,10 +112,13 @@ class Extracts:
     def scan(self, name: str) -> DataFrame:
         """All records of an extract, deleted ones included, with ``record``."""
         if name not in self._cache:
-            if self.fmt == "dbf":
-                df = _dbf.read_dbf(self.spark, self.path(name), encoding=self.encoding).withColumnRenamed("desc", "descr")
+            path = self.path(name)
+            if path.endswith(".DBF"):
+                df = _dbf.read_dbf(self.spark, path, encoding=self.encoding).withColumnRenamed("desc", "descr")
+                kinds = dict(column.split() for column in EXTRACT_SCHEMAS.get(name, "").split(", ") if column)
+                df = df.withColumns({c: F.col(c).cast(kind) for c, kind in kinds.items() if c in df.columns})
             else:
-                df = scan_parquet_extract(self.spark, self.path(name), EXTRACT_SCHEMAS.get(name))
+                df = scan_parquet_extract(self.spark, path, EXTRACT_SCHEMAS.get(name))
             self._cache[name] = df
         return self._cache[name]
 

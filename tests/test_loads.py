@@ -150,3 +150,47 @@ def test_returns_give_way_to_receipts_that_take_their_ids(spark, odd):
     displaced = store.read("displaced_returns")
     assert displaced.count() > 0 and displaced.join(pickings, "name", "left_semi").count() == 0
     assert store.read("picking_sequence").first()[0] > pickings.agg(F.max("id")).first()[0]
+
+
+def _content(store, tables):
+    return {t: _rows(store.read(t)) for t in tables}
+
+
+def test_a_stopped_load_changes_nothing_and_can_be_repeated(spark, odd, monkeypatch):
+    half, full, store = RunViews(spark, _with_half_the_receipts(spark, odd)), RunViews(spark, odd), _store(spark)
+    load_receipts_into(half, store)
+    load_returns_into(half, store)
+    tables, before = store.tables(), _content(store, store.tables())
+    unbroken = TableStore(spark, tempfile.mkdtemp(prefix="stockshift-copy-") + "/store")
+    shutil.copytree(store.root, unbroken.root)
+    write = TableStore.write
+    for load, stops in ((load_receipts_into, ("displaced_returns", "stock_picking", "stock_move", "picking_sequence")), (load_returns_into, ("stock_move",))):
+        for stop in stops:
+            def stopped(self, name, df):
+                if name == stop:
+                    raise InterruptedError(name)
+                return write(self, name, df)
+
+            monkeypatch.setattr(TableStore, "write", stopped)
+            with pytest.raises(InterruptedError):
+                load(full, store)
+            monkeypatch.undo()
+            assert _content(store, tables) == before
+        load(full, store)
+        load(full, unbroken)
+        before = _content(store, tables)
+        assert before == _content(unbroken, tables)
+
+
+def test_displaced_returns_wait_until_their_id_is_free(spark, odd):
+    half, full, store = RunViews(spark, _with_half_the_receipts(spark, odd)), RunViews(spark, odd), _store(spark)
+    tables = ("stock_picking", "stock_move", "displaced_returns", "displaced_return_moves")
+    load_returns_into(half, store)
+    load_receipts_into(half, store)
+    first = _content(store, tables)
+    load_receipts_into(full, store)
+    second = _content(store, tables)
+    load_receipts_into(full, store)
+    assert second["displaced_returns"] and second == _content(store, tables)
+    load_receipts_into(half, store)
+    assert first == _content(store, tables)
