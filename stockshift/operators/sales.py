@@ -14,13 +14,19 @@ from stockshift.functions.text import code_to_long, spread_null_key
 from stockshift.operators.merge import split_rejects
 
 QUANTITY = "decimal(28,2)"
+# What one task gathers or counts in memory; a million pairs take about 200 MB.
+LINES_PER_TASK = 250_000
+PAIRS_PER_TASK = 1_000_000
 
 
 def _known_items(lines: DataFrame, code: str, variants: DataFrame) -> DataFrame:
-    """Add ``variant_id`` and the columns of ``variants`` (keyed by ``id``) to lines; NULL for unknown items."""
+    """Add ``variant_id`` and the columns of ``variants`` (keyed by ``id``) to lines; NULL for unknown items.
+
+    Tasks hold their variants and stream the lines past them, so the lines of a popular item are never sorted in memory.
+    """
     v = variants.withColumnRenamed("id", "variant_id")
     keyed = lines.withColumn("_item", spread_null_key(code_to_long(code), "record", numeric=True))
-    return keyed.join(v, keyed["_item"] == v["variant_id"], "left").drop("_item")
+    return keyed.join(v.hint("shuffle_hash"), keyed["_item"] == v["variant_id"], "left").drop("_item")
 
 
 def classify_sales(lines: DataFrame, variant_ids: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -57,25 +63,37 @@ def order_totals(orders: DataFrame, lines: DataFrame, rejects: DataFrame) -> Dat
 
 
 def basket_products(lines: DataFrame, variants: DataFrame) -> DataFrame:
-    """Distinct (basket, product) of sold lines with a receipt number and a known item."""
+    """Per basket (sold lines with the same receipt number): its different known ``products``, in ascending order.
+
+    A scan may hand a task any number of lines, so they are dealt out by basket, as many
+    tasks as the lines need, before anything is gathered.
+    """
     sold = lines.filter((F.col("flag") == "PLU") & F.col("name").isNotNull()).select("record", "name", "code")
+    tasks = sold.count() // LINES_PER_TASK + 1
     known = _known_items(sold, "code", variants.select("id", "product_tmpl_id")).filter(F.col("product_tmpl_id").isNotNull())
-    return known.select(F.col("name").alias("basket"), F.col("product_tmpl_id").alias("product")).distinct()
+    dealt = known.select(F.col("name").alias("basket"), F.col("product_tmpl_id").alias("product")).repartition(tasks, "basket")
+    return dealt.groupBy("basket").agg(F.sort_array(F.collect_set("product")).alias("products"))
 
 
 def bought_together(baskets: DataFrame) -> DataFrame:
     """Per pair of products that share a basket: how many do, and how much more often than by chance.
 
-    ``baskets`` holds distinct (basket, product) pairs, best read from a written table.  They
-    meet by basket, so a product that is in most baskets burdens no single task, and each
-    task counts its pairs before they are shuffled.
+    ``baskets`` is what ``basket_products`` returns, best read from a written table.  There are
+    several times more pairs than lines, so their number sets the number of tasks.  Each task
+    counts the pairs of its baskets before they are shuffled, so a product that is in most
+    baskets burdens no single task.
     """
-    a, b = (baskets.select("basket", F.col("product").alias(f"product_{x}")) for x in "ab")
-    pairs = a.join(b, "basket").filter("product_a < product_b").groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("receipts"))
-    per_product = baskets.groupBy("product").agg(F.count(F.lit(1)).alias("n"))
-    total = baskets.agg(F.countDistinct("basket")).first()[0]
+    total, made = baskets.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.expr("size(products) * (size(products) - 1L) div 2")), F.lit(0))).first()
+    tasks = made // PAIRS_PER_TASK + 1
+    dealt = baskets.select("products", F.pmod(F.xxhash64("basket"), F.lit(tasks)).cast("int").alias("task")).repartitionById(tasks, "task")
+    first = dealt.select("task", "products", F.posexplode("products").alias("at", "product_a"))
+    both = first.select("task", "product_a", F.explode(F.slice("products", F.col("at") + 2, F.size("products"))).alias("product_b"))
+    counted = both.groupBy("task", "product_a", "product_b").agg(F.count(F.lit(1)).alias("receipts"))
+    pairs = counted.repartition(tasks, "product_a", "product_b").groupBy("product_a", "product_b").agg(F.sum("receipts").alias("receipts"))
+    per_product = baskets.select(F.explode("products").alias("product")).groupBy("product").agg(F.count(F.lit(1)).alias("n"))
     for x in "ab":
-        pairs = pairs.join(per_product.select(F.col("product").alias(f"product_{x}"), F.col("n").alias(f"receipts_{x}")), f"product_{x}")
+        counts = per_product.select(F.col("product").alias(f"product_{x}"), F.col("n").alias(f"receipts_{x}"))
+        pairs = pairs.join(counts.hint("shuffle_hash"), f"product_{x}")
     chance = F.col("receipts_a").cast("double") * F.col("receipts_b")
     return pairs.select("product_a", "product_b", "receipts", "receipts_a", "receipts_b",
                         (F.col("receipts").cast("double") * F.lit(float(total)) / chance).alias("lift"))
